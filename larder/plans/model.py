@@ -471,8 +471,14 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
     rule are quarantined.
     """
     after = _id_cursor(wh, "dds", C.WF_DDS_SALES)
-    source = events if events is not None else wh.read("stg", "bonussystem_events")
-    delta = source.where(F.col("id") > F.lit(after))
+    if events is None:
+        delta = wh.read("stg", "bonussystem_events").where(F.col("id") > F.lit(after))
+        first_new = after + 1
+    else:
+        # A micro-batch of a stream: its position is the stream offset, not the id cursor.
+        delta = events
+        first_new = delta.agg(F.min("id")).first()[0]
+        first_new = after + 1 if first_new is None else first_new
     lines, rejected = split_events(delta)
     lines = lines.withColumnRenamed("quantity", "count")
     good, bad = split_by_reasons(lines, failed_rules(line_rules()))
@@ -484,7 +490,7 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
     # its cursor save: such lines are new ones after the cursor or held ones, so only stored
     # facts from the lowest candidate event id on are checked (a filter Parquet can prune).
     lowest_held = held.agg(F.min("event_id")).first()[0]
-    low = after + 1 if lowest_held is None else min(after + 1, lowest_held)
+    low = first_new if lowest_held is None else min(first_new, lowest_held)
     stored = wh.read("dds", "fct_product_sales").where(F.col("event_id") >= F.lit(low)).select("event_id", "line_pos")
     rows = matched.join(stored, ["event_id", "line_pos"], "left_anti").select(
         fact_id().alias("id"),
@@ -515,6 +521,8 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
         ),
     )
     stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("last")).first()
+    if stats["rows"] and events is not None and after >= stats["last"]:
+        return RunReport(int(stats["rows"]), wh.cursor("dds", C.WF_DDS_SALES))
     if not stats["rows"] or stop_before_cursor:
         return RunReport(int(stats["rows"] or 0), wh.cursor("dds", C.WF_DDS_SALES))
     cursor = Cursor(last_loaded_id=int(stats["last"]))

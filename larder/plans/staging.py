@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder import config as C
@@ -134,6 +134,16 @@ def land_documents(batch: DataFrame) -> DataFrame:
     )
 
 
+def land_document_batch(wh: Warehouse, landed: DataFrame, table: str) -> str:
+    """Append landed versions to the table's version log, then keep the newest version per id
+    in the current table. A version older than the stored one never replaces it."""
+    path = wh.append("stg", f"{table}_versions", landed)
+    batch = wh.spark.read.schema(wh.schema("stg", f"{table}_versions")).parquet(path)
+    current = latest_per_key(wh.read("stg", table).unionByName(batch), ["object_id"], ["update_ts"])
+    wh.replace("stg", table, current)
+    return path
+
+
 def stage_documents_run(
     wh: Warehouse,
     source: DataFrame,
@@ -143,19 +153,16 @@ def stage_documents_run(
 ) -> RunReport:
     """One run of a document loader: land the next batch, keep the newest version per id."""
     ts, key = _pair_cursor(wh, "stg", workflow)
-    seen = Observation(f"{workflow}_{ts}_{key}")
-    landed = land_documents(next_document_batch(source, ts, key, cap)).observe(
-        seen,
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.struct("update_ts", "object_id")).alias("last"),
-    )
-    path = wh.append("stg", f"{table}_versions", landed)
-    stats = seen.get
-    if not stats["rows"]:
-        return RunReport(0, wh.cursor("stg", workflow))
-    batch = wh.spark.read.schema(landed.schema).parquet(path)
-    current = latest_per_key(wh.read("stg", table).unionByName(batch), ["object_id"], ["update_ts"])
-    wh.replace("stg", table, current)
+    landed = land_documents(next_document_batch(source, ts, key, cap)).persist()
+    try:
+        stats = landed.agg(
+            F.count(F.lit(1)).alias("rows"), F.max(F.struct("update_ts", "object_id")).alias("last")
+        ).first()
+        if not stats["rows"]:
+            return RunReport(0, wh.cursor("stg", workflow))
+        land_document_batch(wh, landed, table)
+    finally:
+        landed.unpersist()
     last = stats["last"]
     cursor = Cursor(last_loaded_ts=last["update_ts"], last_loaded_key=last["object_id"])
     wh.save_cursor("stg", workflow, cursor)
@@ -173,6 +180,22 @@ def _next_load_time(wh: Warehouse, table: str, column: str) -> dt.datetime:
     return now if last is None or now > last else last + dt.timedelta(seconds=1)
 
 
+def land_api_batch(
+    wh: Warehouse,
+    read: DataFrame,
+    table: str,
+    key_col: str,
+    envelope,
+    load_time: dt.datetime,
+    offset_col: str = "api_offset",
+) -> None:
+    """Upsert API records on ``key_col`` (the highest offset wins) with ``updated_at`` set to
+    the batch's load time, whether the record changed or not."""
+    batch = latest_per_key(read, [key_col], [offset_col])
+    staged = envelope(batch).withColumn("updated_at", F.lit(load_time).cast("timestamp_ntz"))
+    wh.replace("stg", table, upsert(wh.read("stg", table), staged, ["object_id"]))
+
+
 def stage_api_run(
     wh: Warehouse,
     listing: TableListing,
@@ -183,18 +206,18 @@ def stage_api_run(
     envelope,
     load_time: dt.datetime | None = None,
 ) -> RunReport:
-    """One run of an API loader: up to ``page_cap`` pages after the offset cursor, upserted on
-    ``key_col`` (highest offset wins) with ``updated_at`` set to the run's load time."""
+    """One run of an API loader: up to ``page_cap`` pages after the offset cursor."""
     saved = wh.cursor("stg", workflow)
     after = C.START_ID if saved is None or saved.last_loaded_offset is None else saved.last_loaded_offset
-    read = listing.pages(after, page_cap)
-    stats = read.agg(F.count(F.lit(1)).alias("rows"), F.max(listing.offset_col).alias("last")).first()
-    if not stats["rows"]:
-        return RunReport(0, saved)
-    stamp = load_time or _next_load_time(wh, table, "updated_at")
-    batch = latest_per_key(read.drop("page_no"), [key_col], [listing.offset_col])
-    staged = envelope(batch).withColumn("updated_at", F.lit(stamp).cast("timestamp_ntz"))
-    wh.replace("stg", table, upsert(wh.read("stg", table), staged, ["object_id"]))
+    read = listing.pages(after, page_cap).drop("page_no").persist()
+    try:
+        stats = read.agg(F.count(F.lit(1)).alias("rows"), F.max(listing.offset_col).alias("last")).first()
+        if not stats["rows"]:
+            return RunReport(0, saved)
+        stamp = load_time or _next_load_time(wh, table, "updated_at")
+        land_api_batch(wh, read, table, key_col, envelope, stamp, listing.offset_col)
+    finally:
+        read.unpersist()
     cursor = Cursor(last_loaded_offset=int(stats["last"]))
     wh.save_cursor("stg", workflow, cursor)
     return RunReport(int(stats["rows"]), cursor)

@@ -6,8 +6,8 @@ table is a list of immutable directories:
 * a *replace* commit writes a whole new version to a fresh directory and makes it current;
 * an *append* commit adds one more directory of rows (facts, version logs, quarantines).
 
-Which directories are current is recorded in an append-only commit log, itself Parquet,
-that also holds the saved cursors. A table version becomes visible only after its data
+Which directories are current is recorded in an append-only commit log that also holds
+the saved cursors. A table version becomes visible only after its data
 directory was fully written; a cursor is saved only after the data it covers. A crash
 between the two leaves the old cursor, and the next run repeats the batch; every merge is
 idempotent, so the repeat changes nothing.
@@ -18,30 +18,45 @@ One writer per warehouse is assumed. Readers of a table always see whole version
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.schemas import CURSOR, LAYERS, QUARANTINE
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),  # 'replace', 'append' or 'cursor'
-        T.StructField("layer", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("last_loaded_id", T.LongType()),
-        T.StructField("last_loaded_ts", T.TimestampNTZType()),
-        T.StructField("last_loaded_offset", T.LongType()),
-        T.StructField("last_loaded_key", T.StringType()),
-        T.StructField("seq", T.LongType()),
-    ]
+# Fields of a commit record; ``kind`` is 'replace', 'append' or 'cursor'.
+_LOG_FIELDS = (
+    "kind",
+    "layer",
+    "name",
+    "path",
+    "last_loaded_id",
+    "last_loaded_ts",
+    "last_loaded_offset",
+    "last_loaded_key",
+    "seq",
 )
 
 
+def _as_uri(path: str) -> str:
+    return path if "://" in path else "file://" + os.path.abspath(path)
+
+
+def _encode(row: dict) -> dict:
+    ts = row.get("last_loaded_ts")
+    return row | {"last_loaded_ts": ts.isoformat(timespec="microseconds") if ts is not None else None}
+
+
+def _decode(row: dict) -> dict:
+    ts = row.get("last_loaded_ts")
+    return row | {"last_loaded_ts": dt.datetime.fromisoformat(ts) if ts is not None else None}
+
+
 @dataclass
 class Cursor:
     """A saved high-water mark. Only the fields that apply to a workflow are set."""
@@ -69,19 +84,23 @@ class Warehouse:
         self._replay_log()
 
     # ------------------------------------------------------------------ log
+    # The commit log is a folder of small JSON files, one per commit, named by sequence
+    # number, like a table-format transaction log. They are metadata only, written and
+    # listed from the driver through Arrow's file systems (local, HDFS, S3, GCS).
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
     def _replay_log(self) -> None:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).orderBy("seq").collect()
-        except AnalysisException:
-            rows = []
-        for row in rows:
-            self._apply(row)
-
-    def _apply(self, row) -> None:
+        self._fs, self._log_dir = pafs.FileSystem.from_uri(_as_uri(self._log_path))
+        self._fs.create_dir(self._log_dir, recursive=True)
+        infos = self._fs.get_file_info(pafs.FileSelector(self._log_dir, allow_not_found=True))
+        names = sorted(i.path for i in infos if i.path.endswith(".json"))
+        for name in names:
+            with self._fs.open_input_stream(name) as stream:
+                self._apply(_decode(json.loads(stream.read().decode("utf-8"))))
+
+    def _apply(self, row: dict) -> None:
         self._seq = max(self._seq, row["seq"])
         key = (row["layer"], row["name"])
         if row["kind"] == "replace":
@@ -97,12 +116,10 @@ class Warehouse:
             )
 
     def _commit(self, **values) -> None:
-        self._seq += 1
-        row = {name: None for name in _LOG_SCHEMA.names} | values | {"seq": self._seq}
-        record = [tuple(row[name] for name in _LOG_SCHEMA.names)]
-        self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path
-        )
+        row = {name: None for name in _LOG_FIELDS} | values | {"seq": self._seq + 1}
+        target = f"{self._log_dir}/{row['seq']:012d}.json"
+        with self._fs.open_output_stream(target) as stream:
+            stream.write(json.dumps(_encode(row), ensure_ascii=False).encode("utf-8"))
         self._apply(row)
 
     def _next_path(self, layer: str, name: str) -> str:
