@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder import config as C
 from larder.jobs.pipeline import build_delivery_warehouse, build_sales_warehouse, open_warehouse, stage_sources
+from larder.jobs.model_sql import MODEL_TABLES_SQL
 from larder.operators.merge import latest_per_key
 from larder.plans import model, staging
 from larder.plans.model import open_versions
@@ -257,3 +258,40 @@ def courier_ids_across_batches(spark: SparkSession, source_dir: str) -> DataFram
             last_first_batch_id = max_value(wh.read("dds", "dm_couriers"), "id")
     first = F.when(F.col("id") <= F.lit(last_first_batch_id), F.lit(1)).otherwise(F.lit(2))
     return wh.read("dds", "dm_couriers").select("origin_id", "name", first.alias("first_batch"), "id")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+BUILD_FACT_PRODUCT_SALES_SQL = MODEL_TABLES_SQL + "SELECT * FROM fact"
+BUILD_DIM_ORDERS_SQL = MODEL_TABLES_SQL + "SELECT order_key, order_status, user_key, restaurant_key, ts FROM dim_orders"
+BUILD_DIM_DELIVERIES_SQL = MODEL_TABLES_SQL + "SELECT * FROM dim_deliveries"
+CURRENT_MENU_PRODUCTS_SQL = MODEL_TABLES_SQL + """
+SELECT product_id, product_name, product_price, restaurant_key, active_from FROM dim_products
+WHERE active_to = TIMESTAMP '2099-12-31 00:00:00'
+"""
+ORDER_TOTALS_SQL = MODEL_TABLES_SQL + """
+SELECT order_key, line_count, CAST(total AS DECIMAL(24, 2)) AS total_sum FROM order_totals
+"""
+COURIER_MONTHLY_RATING_SQL = MODEL_TABLES_SQL + """
+SELECT courier_key, CAST(year(ts) AS SMALLINT) AS year, CAST(month(ts) AS SMALLINT) AS month,
+       count(*) AS deliveries, count(DISTINCT order_key) AS orders, CAST(sum(rate) AS BIGINT) AS rate_sum,
+       CAST(round(CAST(sum(rate) AS DECIMAL(38, 10)) / count(*), 2) AS DECIMAL(3, 2)) AS rate_avg
+FROM dim_deliveries GROUP BY ALL
+"""
+LATEST_USER_DOCUMENT_SQL = """
+SELECT * FROM user_docs QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1
+"""
+TYPED_DELIVERY_RECORDS_SQL = """
+SELECT delivery_id, order_id, courier_id, date_trunc('second', order_ts) AS order_ts,
+       CAST(tip_sum AS DECIMAL(14, 2)) AS tip_sum, CAST(rate AS SMALLINT) AS rate
+FROM api_deliveries QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY api_offset DESC) = 1
+"""
+ORDER_STATUS_HISTORY_SQL = """
+SELECT _id AS order_key, CAST(i AS INTEGER) AS pos, statuses[i + 1].status AS status, statuses[i + 1].dttm AS dttm
+FROM (SELECT * FROM order_docs QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1) d,
+     range(len(coalesce(d.statuses, []))) AS t(i)
+"""
+BONUS_PAYMENT_LINES_SQL = MODEL_TABLES_SQL + """
+SELECT event_id, line_pos, event_ts, order_id, product_id, quantity, price, bonus_payment, bonus_grant
+FROM accepted_lines
+"""

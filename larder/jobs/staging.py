@@ -210,3 +210,34 @@ def outbox_batch_high_water_marks(spark: SparkSession, source_dir: str, size: in
         F.max("id").alias("max_id"),
         F.max("event_ts").alias("max_event_ts"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+NEXT_OUTBOX_BATCH_SQL = "SELECT * FROM bonus_outbox WHERE id > -1 ORDER BY id LIMIT 10000"
+NEXT_ORDER_DOCUMENT_BATCH_SQL = """
+SELECT DISTINCT ON (_id, update_ts) _id, update_ts, final_status, date FROM order_docs
+WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+ORDER BY update_ts, _id LIMIT 10000
+"""
+NEXT_DELIVERY_PAGES_SQL = """
+SELECT CAST((row_number() OVER (ORDER BY api_offset) - 1) // 1000 AS INTEGER) AS page_no, api_offset, delivery_id
+FROM (SELECT * FROM api_deliveries WHERE api_offset > -1 ORDER BY api_offset LIMIT 50000)
+"""
+STAGED_ORDERS_CHANGED_SINCE_SQL = """
+SELECT _id AS object_id, update_ts, final_status
+FROM (SELECT * FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+      QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1)
+WHERE update_ts > TIMESTAMP '2023-01-01 00:00:00'
+"""
+OUTBOX_BATCH_HIGH_WATER_MARKS_SQL = """
+SELECT CAST(batch_no AS INTEGER) AS batch_no, count(*) AS row_count, min(id) AS min_id, max(id) AS max_id,
+       max(event_ts) AS max_event_ts
+FROM (SELECT *, (row_number() OVER (ORDER BY id) - 1) // 10000 AS batch_no FROM bonus_outbox)
+GROUP BY batch_no
+"""
+STAGE_BONUS_USERS_SQL = "SELECT id, order_user_id FROM bonus_users"
+STAGE_BONUS_EVENTS_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox"
+STAGE_BONUS_RANKS_SQL = """
+SELECT * FROM bonus_ranks
+WHERE length(name) <= 2048 AND bonus_percent >= 0 AND min_payment_threshold >= 0
+"""
