@@ -59,21 +59,27 @@ _LINES = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in PAY
 _INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 
-def parse_bonus_transaction(event_value: Column) -> Column:
-    """Parse a bonus transaction payload once into a struct.
+def parse_bonus_transaction(df: DataFrame, value_col: str = "event_value", into: str = "p") -> DataFrame:
+    """Parse a bonus transaction payload once into struct column ``into``.
 
     Fields: ``valid_json``, ``order_id``, ``is_array`` (``product_payments`` present and an
-    array) and ``lines``, an array of text-leaf payment lines.
+    array) and ``lines``, an array of text-leaf payment lines. Each parse is its own column,
+    referenced by name afterwards, so the text is parsed once per row.
     """
-    env = F.from_json(event_value, _ENVELOPE)
-    payments = env["product_payments"]
-    is_array = F.coalesce(F.ltrim(payments).startswith("["), F.lit(False))
-    return F.struct(
-        F.try_parse_json(event_value).isNotNull().alias("valid_json"),
-        env["order_id"].alias("order_id"),
-        is_array.alias("is_array"),
-        F.when(is_array, F.from_json(payments, _LINES)).alias("lines"),
+    step = df.withColumn("_env", F.from_json(F.col(value_col), _ENVELOPE)).withColumn(
+        "_valid", F.try_parse_json(F.col(value_col)).isNotNull()
     )
+    step = step.withColumn("_is_array", F.coalesce(F.ltrim(F.col("_env.product_payments")).startswith("["), F.lit(False)))
+    step = step.withColumn("_lines", F.when(F.col("_is_array"), F.from_json(F.col("_env.product_payments"), _LINES)))
+    return step.withColumn(
+        into,
+        F.struct(
+            F.col("_valid").alias("valid_json"),
+            F.col("_env.order_id").alias("order_id"),
+            F.col("_is_array").alias("is_array"),
+            F.col("_lines").alias("lines"),
+        ),
+    ).drop("_env", "_valid", "_is_array", "_lines")
 
 
 def quantity_value(text: Column) -> Column:

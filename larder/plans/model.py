@@ -390,9 +390,10 @@ def load_dm_deliveries(wh: Warehouse) -> RunReport:
 
 def payment_events(events: DataFrame) -> DataFrame:
     """Bonus transactions (exact event type) with their payload parsed once."""
-    return events.where(F.col("event_type") == F.lit(C.BONUS_TRANSACTION)).select(
-        F.col("id").alias("event_id"), "event_ts", "event_value", parse_bonus_transaction(F.col("event_value")).alias("p")
+    chosen = events.where(F.col("event_type") == F.lit(C.BONUS_TRANSACTION)).select(
+        F.col("id").alias("event_id"), "event_ts", "event_value"
     )
+    return parse_bonus_transaction(chosen)
 
 
 def line_is_bad(line) -> F.Column:
@@ -442,14 +443,23 @@ def line_rules() -> dict:
     }
 
 
-def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(lines, rejected_events)`` of a batch of outbox rows."""
-    parsed = payment_events(events).withColumn("reason", rejection_reason())
+def parse_events(events: DataFrame) -> DataFrame:
+    """Bonus transactions parsed once, each with its rejection ``reason`` (null if accepted)."""
+    return payment_events(events).withColumn("reason", rejection_reason())
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines, rejected_events)`` of parsed transactions."""
     rejected = parsed.where(F.col("reason").isNotNull()).select("event_id", "reason", "event_value")
     lines = payment_lines(parsed.where(F.col("reason").isNull()))
     return lines, rejected
 
 
+def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines, rejected_events)`` of a batch of outbox rows."""
+    return split_parsed(parse_events(events))
+
+
 def fact_id() -> F.Column:
     """The fact's surrogate id, derived from its replay key ``(event_id, line_pos)``."""
     return F.col("event_id") * F.lit(1 << 20) + F.col("line_pos")
@@ -479,12 +489,14 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
         delta = events
         first_new = delta.agg(F.min("id")).first()[0]
         first_new = after + 1 if first_new is None else first_new
-    lines, rejected = split_events(delta)
+    # The payloads are parsed once per run and reused by every write below.
+    parsed = parse_events(delta).persist()
+    lines, rejected = split_parsed(parsed)
     lines = lines.withColumnRenamed("quantity", "count")
     good, bad = split_by_reasons(lines, failed_rules(line_rules()))
     held = wh.read("dds", "held_sales_lines").drop("reason")
     candidates = good.select(*held.columns).unionByName(held).dropDuplicates(["event_id", "line_pos"])
-    looked_up = sales_lookups(wh, candidates)
+    looked_up = sales_lookups(wh, candidates).persist()
     matched = looked_up.where(F.col("order_sk").isNotNull() & F.col("product_sk").isNotNull())
     # A line may already be stored when an earlier run stopped between its fact write and
     # its cursor save: such lines are new ones after the cursor or held ones, so only stored
@@ -520,6 +532,8 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
             )
         ),
     )
+    looked_up.unpersist()
+    parsed.unpersist()
     stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("last")).first()
     if stats["rows"] and events is not None and after >= stats["last"]:
         return RunReport(int(stats["rows"]), wh.cursor("dds", C.WF_DDS_SALES))

@@ -105,9 +105,7 @@ def test_bonus_payload_parsing_and_rejections(spark):
                                                                 "bonus_payment": 0, "bonus_grant": 0}]})),
         (6, json.dumps({"order_id": "o", "product_payments": []})),
     ]
-    df = spark.createDataFrame(rows, "id long, event_value string").select(
-        "id", parse_bonus_transaction(F.col("event_value")).alias("p")
-    )
+    df = parse_bonus_transaction(spark.createDataFrame(rows, "id long, event_value string"))
     reasons = dict(df.select("id", rejection_reason().alias("r")).collect())
     assert reasons == {1: None, 2: "invalid_json", 3: "missing_order_id", 4: "missing_payments", 5: "bad_line", 6: None}
     quantity = df.where("id = 1").select(quantity_value(F.col("p.lines")[0]["quantity"])).first()[0]
