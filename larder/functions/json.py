@@ -59,18 +59,30 @@ _LINES = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in PAY
 _INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 
+def _evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` evaluated once per row.
+
+    They are produced by a generator (``inline`` of a one-element array), whose output the
+    optimizer cannot substitute back into later filters; a plain projection would let a
+    filter on these columns be pushed below it and repeat the expensive expression in the
+    filter condition.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def parse_bonus_transaction(df: DataFrame, value_col: str = "event_value", into: str = "p") -> DataFrame:
     """Parse a bonus transaction payload once into struct column ``into``.
 
     Fields: ``valid_json``, ``order_id``, ``is_array`` (``product_payments`` present and an
-    array) and ``lines``, an array of text-leaf payment lines. Each parse is its own column,
-    referenced by name afterwards, so the text is parsed once per row.
+    array) and ``lines``, an array of text-leaf payment lines.
     """
-    step = df.withColumn("_env", F.from_json(F.col(value_col), _ENVELOPE)).withColumn(
-        "_valid", F.try_parse_json(F.col(value_col)).isNotNull()
+    text = F.col(value_col)
+    step = _evaluate_once(df, _env=F.from_json(text, _ENVELOPE), _valid=F.try_parse_json(text).isNotNull())
+    is_array = F.coalesce(F.ltrim(F.col("_env.product_payments")).startswith("["), F.lit(False))
+    step = _evaluate_once(
+        step, _is_array=is_array, _lines=F.when(is_array, F.from_json(F.col("_env.product_payments"), _LINES))
     )
-    step = step.withColumn("_is_array", F.coalesce(F.ltrim(F.col("_env.product_payments")).startswith("["), F.lit(False)))
-    step = step.withColumn("_lines", F.when(F.col("_is_array"), F.from_json(F.col("_env.product_payments"), _LINES)))
     return step.withColumn(
         into,
         F.struct(

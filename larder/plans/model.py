@@ -79,7 +79,7 @@ def parse_doc(col: str, schema: T.StructType):
 def _doc_delta(wh: Warehouse, log: str, workflow: str) -> DataFrame:
     """Landed document versions after the model cursor ``(update_ts, object_id)``."""
     ts, key = _pair_cursor(wh, "dds", workflow)
-    return wh.read("stg", log).where(after_pair("update_ts", "object_id", ts, key))
+    return wh.read("stg", log, spread=True).where(after_pair("update_ts", "object_id", ts, key))
 
 
 def _save_pair_cursor(wh: Warehouse, workflow: str, delta: DataFrame) -> RunReport:
@@ -199,7 +199,7 @@ def load_dm_timestamps(wh: Warehouse) -> RunReport:
 def load_dm_couriers(wh: Warehouse) -> RunReport:
     """Upsert staged couriers on ``origin_id``; a null name is quarantined."""
     saved = wh.cursor("dds", C.WF_DDS_COURIERS)
-    staged = wh.read("stg", "deliverysystem_couriers")
+    staged = wh.read("stg", "deliverysystem_couriers", spread=True)
     if saved is not None and saved.last_loaded_ts is not None:
         staged = staged.where(F.col("updated_at") > F.lit(saved.last_loaded_ts))
     doc = parse_doc("object_value", COURIER_DOC)
@@ -354,7 +354,7 @@ def load_dm_deliveries(wh: Warehouse) -> RunReport:
     Rule-breaking deliveries are quarantined; lookup misses are held and retried.
     """
     saved = wh.cursor("dds", C.WF_DDS_DELIVERIES)
-    staged = wh.read("stg", "deliverysystem_deliveries")
+    staged = wh.read("stg", "deliverysystem_deliveries", spread=True)
     if saved is not None and saved.last_loaded_ts is not None:
         staged = staged.where(F.col("updated_at") > F.lit(saved.last_loaded_ts))
     held = wh.read("dds", "held_deliveries")
@@ -482,7 +482,7 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
     """
     after = _id_cursor(wh, "dds", C.WF_DDS_SALES)
     if events is None:
-        delta = wh.read("stg", "bonussystem_events").where(F.col("id") > F.lit(after))
+        delta = wh.read("stg", "bonussystem_events", spread=True).where(F.col("id") > F.lit(after))
         first_new = after + 1
     else:
         # A micro-batch of a stream: its position is the stream offset, not the id cursor.

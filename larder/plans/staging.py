@@ -2,9 +2,10 @@
 
 * Bonus database tables are mirrored by ``id`` after an exclusive id cursor.
 * Document versions are landed as canonical JSON after a tie-safe ``(update_ts, _id)``
-  cursor, at most ``cap`` documents per run. The current document per id is kept in the
-  staging table, and every landed version is also appended to a version log that the model
-  layer reads, so versioned dimensions see every version.
+  cursor, at most ``cap`` documents per run. A run appends its versions to a version log,
+  which the model layer reads, so versioned dimensions see every version. The current
+  document per id is the log merged on read with a compacted snapshot; the snapshot is
+  rewritten once a catch-up ends, not on every run.
 * API records are read page by page after an offset cursor and stamped with the run's load
   time.
 
@@ -135,13 +136,29 @@ def land_documents(batch: DataFrame) -> DataFrame:
 
 
 def land_document_batch(wh: Warehouse, landed: DataFrame, table: str) -> str:
-    """Append landed versions to the table's version log, then keep the newest version per id
-    in the current table. A version older than the stored one never replaces it."""
-    path = wh.append("stg", f"{table}_versions", landed)
-    batch = wh.spark.read.schema(wh.schema("stg", f"{table}_versions")).parquet(path)
-    current = latest_per_key(wh.read("stg", table).unionByName(batch), ["object_id"], ["update_ts"])
-    wh.replace("stg", table, current)
-    return path
+    """Append landed versions to the table's version log; the cost is that of the batch.
+
+    The current document per id is read by :func:`current_documents` and rewritten only
+    when the log is compacted.
+    """
+    return wh.append("stg", f"{table}_versions", landed)
+
+
+def current_documents(wh: Warehouse, table: str) -> DataFrame:
+    """The newest landed version of each document: the compacted snapshot merged with the
+    log parts appended after it. A version older than the stored one never wins."""
+    snapshot = wh.read("stg", table)
+    pending = wh.read_since("stg", f"{table}_versions", wh.covers("stg", table))
+    if wh.last_commit("stg", f"{table}_versions") <= wh.covers("stg", table):
+        return snapshot
+    return latest_per_key(snapshot.unionByName(pending), ["object_id"], ["update_ts"])
+
+
+def compact_documents(wh: Warehouse, table: str) -> None:
+    """Rewrite the current-document snapshot to include every landed version."""
+    last = wh.last_commit("stg", f"{table}_versions")
+    if last > wh.covers("stg", table) or not wh.has("stg", table):
+        wh.replace("stg", table, current_documents(wh, table), covers=last)
 
 
 def stage_documents_run(
@@ -252,20 +269,25 @@ def stage_bonus_ranks(wh: Warehouse, source: DataFrame) -> list[RunReport]:
     return run_until_empty(stage_ranks_run, wh, source)
 
 
+def stage_documents(wh: Warehouse, source: DataFrame, table: str, workflow: str, cap: int | None) -> list[RunReport]:
+    """Land documents in capped runs until caught up, then compact the current snapshot."""
+    reports = run_until_empty(stage_documents_run, wh, source, table, workflow, cap)
+    compact_documents(wh, table)
+    return reports
+
+
 def stage_user_documents(wh: Warehouse, source: DataFrame, cap: int | None = C.DOCUMENT_BATCH_CAP) -> list[RunReport]:
-    return run_until_empty(stage_documents_run, wh, source, "ordersystem_users", C.WF_STG_USER_DOCS, cap)
+    return stage_documents(wh, source, "ordersystem_users", C.WF_STG_USER_DOCS, cap)
 
 
 def stage_restaurant_documents(
     wh: Warehouse, source: DataFrame, cap: int | None = C.DOCUMENT_BATCH_CAP
 ) -> list[RunReport]:
-    return run_until_empty(
-        stage_documents_run, wh, source, "ordersystem_restaurants", C.WF_STG_RESTAURANT_DOCS, cap
-    )
+    return stage_documents(wh, source, "ordersystem_restaurants", C.WF_STG_RESTAURANT_DOCS, cap)
 
 
 def stage_order_documents(wh: Warehouse, source: DataFrame, cap: int | None = C.DOCUMENT_BATCH_CAP) -> list[RunReport]:
-    return run_until_empty(stage_documents_run, wh, source, "ordersystem_orders", C.WF_STG_ORDER_DOCS, cap)
+    return stage_documents(wh, source, "ordersystem_orders", C.WF_STG_ORDER_DOCS, cap)
 
 
 def stage_couriers(wh: Warehouse, listing: TableListing, page_cap: int = C.COURIER_PAGE_CAP) -> list[RunReport]:

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.schemas import SOURCES
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read source table ``name`` from ``folder/name.parquet`` with its declared schema.
 
-    No schema is inferred; filters on cursor columns reach the Parquet scan.
+    No schema is inferred; filters on cursor columns still reach the Parquet scan. An
+    export stored as fewer splits than the cluster has cores (one file with one row group,
+    say) is spread round-robin first, so parsing and serialising its rows runs in parallel.
     """
-    return spark.read.schema(SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class SourceFolder:

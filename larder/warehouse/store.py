@@ -39,6 +39,7 @@ _LOG_FIELDS = (
     "last_loaded_ts",
     "last_loaded_offset",
     "last_loaded_key",
+    "covers",
     "seq",
 )
 
@@ -70,6 +71,8 @@ class Cursor:
 @dataclass
 class _Table:
     paths: list[str] = field(default_factory=list)
+    seqs: list[int] = field(default_factory=list)  # commit number of each directory
+    covers: int = 0  # for a compacted snapshot: last commit of its source log it includes
 
 
 class Warehouse:
@@ -104,9 +107,11 @@ class Warehouse:
         self._seq = max(self._seq, row["seq"])
         key = (row["layer"], row["name"])
         if row["kind"] == "replace":
-            self._tables[key] = _Table([row["path"]])
+            self._tables[key] = _Table([row["path"]], [row["seq"]], row.get("covers") or 0)
         elif row["kind"] == "append":
-            self._tables.setdefault(key, _Table()).paths.append(row["path"])
+            table = self._tables.setdefault(key, _Table())
+            table.paths.append(row["path"])
+            table.seqs.append(row["seq"])
         elif row["kind"] == "cursor":
             self._cursors[key] = Cursor(
                 row["last_loaded_id"],
@@ -134,21 +139,51 @@ class Warehouse:
     def has(self, layer: str, name: str) -> bool:
         return bool(self._tables.get((layer, name), _Table()).paths)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The current rows of a table; an unwritten table is empty."""
+    def read(self, layer: str, name: str, spread: bool = False) -> DataFrame:
+        """The current rows of a table; an unwritten table is empty.
+
+        With ``spread``, a table stored as fewer splits than the cluster has cores is spread
+        round-robin, for jobs that parse or serialise every row (landed JSON documents).
+        """
         schema = self.schema(layer, name)
         paths = self._tables.get((layer, name), _Table()).paths
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def replace(self, layer: str, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the new whole content of a table."""
+        df = self.spark.read.schema(schema).parquet(*paths)
+        if spread:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+        return df
+
+    def replace(self, layer: str, name: str, df: DataFrame, covers: int | None = None) -> str:
+        """Write ``df`` as the new whole content of a table.
+
+        ``covers`` marks a compacted snapshot of an append-only log: the last log commit
+        whose rows it includes.
+        """
         path = self._next_path(layer, name)
         df.select(*self.schema(layer, name).names).write.parquet(path)
-        self._commit(kind="replace", layer=layer, name=name, path=path)
+        self._commit(kind="replace", layer=layer, name=name, path=path, covers=covers)
         return path
 
+    def covers(self, layer: str, name: str) -> int:
+        """The last log commit included in a compacted snapshot (0 if none)."""
+        return self._tables.get((layer, name), _Table()).covers
+
+    def last_commit(self, layer: str, name: str) -> int:
+        """The commit number of the newest directory of a table (0 if unwritten)."""
+        seqs = self._tables.get((layer, name), _Table()).seqs
+        return seqs[-1] if seqs else 0
+
+    def read_since(self, layer: str, name: str, after: int) -> DataFrame:
+        """Rows of an append-only table added by commits after ``after``."""
+        table = self._tables.get((layer, name), _Table())
+        paths = [p for p, seq in zip(table.paths, table.seqs) if seq > after]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema(layer, name))
+        return self.spark.read.schema(self.schema(layer, name)).parquet(*paths)
+
     def append(self, layer: str, name: str, df: DataFrame) -> str:
         """Add the rows of ``df`` to an append-only table."""
         path = self._next_path(layer, name)
@@ -182,7 +217,10 @@ class Warehouse:
 
     # ------------------------------------------------------------------ quarantine
     def quarantine(self, source: str, rejected: DataFrame) -> None:
-        """Keep rejected rows (``record_key``, ``reasons``, ``payload``) of a load."""
+        """Keep rejected rows (``record_key``, ``reasons``, ``payload``) of a load; a load
+        that rejected nothing writes nothing."""
+        if rejected.isEmpty():
+            return
         rows = rejected.select(
             F.lit(source).alias("source"),
             F.col("record_key").cast("string"),
