@@ -104,19 +104,23 @@ def settlement_checked(rows: DataFrame) -> DataFrame:
 
 def refresh_settlement_report(wh: Warehouse) -> DataFrame:
     """Recompute the settlement report, quarantine failing rows, check, then replace it."""
-    checked = settlement_checked(settlement_rows(wh))
-    accepted = checked.where(F.size("failed_rules") == 0).select(*SETTLEMENT_REPORT.names)
-    rejected = checked.where(F.size("failed_rules") > 0)
-    assert_unique(accepted, ["settlement_date", "restaurant_id"], "dm_settlement_report")
-    wh.quarantine(
-        "dm_settlement_report",
-        rejected.select(
-            F.concat_ws("|", "restaurant_id", F.col("settlement_date").cast("string")).alias("record_key"),
-            F.col("failed_rules").alias("reasons"),
-            F.to_json(F.struct(*SETTLEMENT_REPORT.names)).alias("payload"),
-        ),
-    )
-    wh.replace("cdm", "dm_settlement_report", accepted)
+    # Computed once: the check, the quarantine and the replacement read the same rows.
+    checked = settlement_checked(settlement_rows(wh)).persist()
+    try:
+        accepted = checked.where(F.size("failed_rules") == 0).select(*SETTLEMENT_REPORT.names)
+        rejected = checked.where(F.size("failed_rules") > 0)
+        assert_unique(accepted, ["settlement_date", "restaurant_id"], "dm_settlement_report")
+        wh.quarantine(
+            "dm_settlement_report",
+            rejected.select(
+                F.concat_ws("|", "restaurant_id", F.col("settlement_date").cast("string")).alias("record_key"),
+                F.col("failed_rules").alias("reasons"),
+                F.to_json(F.struct(*SETTLEMENT_REPORT.names)).alias("payload"),
+            ),
+        )
+        wh.replace("cdm", "dm_settlement_report", accepted)
+    finally:
+        checked.unpersist()
     return wh.read("cdm", "dm_settlement_report")
 
 
@@ -186,7 +190,7 @@ def courier_payment_rows(wh: Warehouse) -> DataFrame:
 
 def refresh_courier_payments_report(wh: Warehouse) -> DataFrame:
     """Recompute the courier report, quarantine rows holding a null, check, then replace it."""
-    rows = courier_payment_rows(wh).withColumn("null_columns", null_columns(COURIER_PAYMENTS_REPORT.names))
+    rows = courier_payment_rows(wh).withColumn("null_columns", null_columns(COURIER_PAYMENTS_REPORT.names)).persist()
     accepted = rows.where(F.size("null_columns") == 0).select(*COURIER_PAYMENTS_REPORT.names)
     rejected = rows.where(F.size("null_columns") > 0)
     assert_unique(accepted, ["settlement_year", "settlement_month", "courier_id"], "dm_courier_payments_report")
@@ -201,4 +205,5 @@ def refresh_courier_payments_report(wh: Warehouse) -> DataFrame:
         ),
     )
     wh.replace("cdm", "dm_courier_payments_report", accepted)
+    rows.unpersist()
     return wh.read("cdm", "dm_courier_payments_report")

@@ -308,7 +308,7 @@ def load_dm_orders(wh: Warehouse) -> RunReport:
     delta = _doc_delta(wh, "ordersystem_orders_versions", C.WF_DDS_ORDERS)
     held = wh.read("dds", "held_orders")
     candidates = latest_per_key(delta.unionByName(held), ["object_id"], ["update_ts"])
-    looked_up = order_lookups(wh, typed_orders(candidates))
+    looked_up = order_lookups(wh, typed_orders(candidates)).persist()
     found = F.col("user_id").isNotNull() & F.col("restaurant_id").isNotNull() & F.col("timestamp_id").isNotNull()
     matched = looked_up.where(found)
     dim = wh.read("dds", "dm_orders")
@@ -318,6 +318,7 @@ def load_dm_orders(wh: Warehouse) -> RunReport:
         upsert(dim, matched.select(*dim.columns[1:]), ["order_key"], order=["update_ts"], id_col="id"),
     )
     wh.replace("dds", "held_orders", looked_up.where(~found).select("object_id", "object_value", "update_ts"))
+    looked_up.unpersist()
     return _save_pair_cursor(wh, C.WF_DDS_ORDERS, delta)
 
 
@@ -359,7 +360,9 @@ def load_dm_deliveries(wh: Warehouse) -> RunReport:
         staged = staged.where(F.col("updated_at") > F.lit(saved.last_loaded_ts))
     held = wh.read("dds", "held_deliveries")
     candidates = latest_per_key(staged.unionByName(held), ["object_id"], ["updated_at"])
-    good, bad = split_by_reasons(typed_deliveries(candidates), failed_rules(delivery_rules()))
+    typed = typed_deliveries(candidates).withColumn("reasons", failed_rules(delivery_rules())).persist()
+    good = typed.where(F.size("reasons") == 0).drop("reasons")
+    bad = typed.where(F.size("reasons") > 0)
     couriers = wh.read("dds", "dm_couriers").select(F.col("origin_id").alias("courier_key"), F.col("id").alias("courier_id"))
     orders = wh.read("dds", "dm_orders").select("order_key", F.col("id").alias("order_id"))
     times = wh.read("dds", "dm_timestamps").select("ts", F.col("id").alias("timestamp_id"))
@@ -378,6 +381,7 @@ def load_dm_deliveries(wh: Warehouse) -> RunReport:
     wh.replace("dds", "dm_deliveries", upsert(dim, rows, ["origin_id"], order=["staged_at"], id_col="id"))
     wh.replace("dds", "held_deliveries", looked_up.where(~found).select(*held.columns))
     _quarantine(wh, "dm_deliveries", bad, "delivery_key", "object_value")
+    typed.unpersist()
     stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("last")).first()
     if not stats["rows"]:
         return RunReport(0, saved)
