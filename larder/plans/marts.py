@@ -138,23 +138,43 @@ def order_totals(wh: Warehouse) -> DataFrame:
 
 def courier_month_groups(wh: Warehouse) -> DataFrame:
     """Unrounded sums per courier and month; a courier without deliveries gives one row with
-    null year and month."""
+    null year and month and no orders.
+
+    Deliveries are aggregated per courier and month before the couriers are attached, so
+    the large joins stream the deliveries (adaptive execution can split a courier holding a
+    large share of them) and the couriers join only the small aggregate.
+    """
     couriers = wh.read("dds", "dm_couriers").select(
         F.col("id").alias("courier_id"), F.col("origin_id").alias("courier_origin_id"), F.col("name").alias("courier_name")
     )
     deliveries = wh.read("dds", "dm_deliveries").select("courier_id", "order_id", "timestamp_id", "rate", "tip_sum")
     times = wh.read("dds", "dm_timestamps").select(F.col("id").alias("timestamp_id"), "year", "month")
     totals = order_totals(wh).select("order_id", "order_total")
-    joined = couriers.join(deliveries, "courier_id", "left").join(times, "timestamp_id", "left").join(
-        totals, "order_id", "left"
+    per_month = (
+        deliveries.join(times, "timestamp_id", "left")
+        .join(totals, "order_id", "left")
+        .groupBy("courier_id", "year", "month")
+        .agg(
+            F.count_distinct("order_id").alias("orders_count"),
+            F.sum("order_total").alias("total"),
+            F.sum("rate").alias("rate_sum"),
+            F.count("rate").alias("rate_count"),
+            F.sum("tip_sum").alias("tips"),
+            F.count("order_id").alias("deliveries"),
+        )
     )
-    return joined.groupBy("courier_id", "courier_origin_id", "courier_name", "year", "month").agg(
-        F.count_distinct("order_id").alias("orders_count"),
-        F.sum("order_total").alias("total"),
-        F.sum("rate").alias("rate_sum"),
-        F.count("rate").alias("rate_count"),
-        F.sum("tip_sum").alias("tips"),
-        F.count("order_id").alias("deliveries"),
+    return couriers.join(per_month, "courier_id", "left").select(
+        "courier_id",
+        "courier_origin_id",
+        "courier_name",
+        "year",
+        "month",
+        F.coalesce("orders_count", F.lit(0)).alias("orders_count"),
+        "total",
+        "rate_sum",
+        F.coalesce("rate_count", F.lit(0)).alias("rate_count"),
+        "tips",
+        F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
     )
 
 
