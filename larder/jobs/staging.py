@@ -168,18 +168,33 @@ def next_delivery_pages(
 def delivery_offset_runs(
     spark: SparkSession, source_dir: str, page_size: int = C.DEFAULT_PAGE_SIZE, page_cap: int = C.DELIVERY_PAGE_CAP
 ) -> DataFrame:
-    """Replay the delivery offset cursor run by run until a run reads nothing."""
-    listing = TableListing(read_source(spark, source_dir, "api_deliveries"), page_size)
-    rows, cursor, run = [], C.START_ID, 1
-    while True:
-        stats = listing.pages(cursor, page_cap).agg(F.count(F.lit(1)), F.max("api_offset")).first()
-        read = int(stats[0])
-        after = cursor if read == 0 else int(stats[1])
-        rows.append((run, cursor, read, after))
-        if read == 0:
-            break
-        cursor, run = after, run + 1
-    return spark.createDataFrame(rows, "run_no int, cursor_before bigint, rows_read bigint, cursor_after bigint")
+    """Replay the delivery offset cursor run by run until a run reads nothing.
+
+    A run reads the next ``page_cap`` pages of ``page_size`` records after the cursor, so
+    run ``n`` holds the records at listing positions ``[(n-1) * cap * size, n * cap * size)``.
+    Positions come from one distributed pass, and every run's count and cursor from one
+    aggregate, instead of one job per run.
+    """
+    from pyspark.sql import Window
+
+    per_run = page_size * page_cap
+    listing = with_positions(read_source(spark, source_dir, "api_deliveries").select("api_offset"), ["api_offset"])
+    runs = listing.groupBy((F.floor(F.col("position") / F.lit(per_run)) + 1).cast("int").alias("run_no")).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.max("api_offset").alias("cursor_after")
+    )
+    # One row per run: a small table, ordered in one task to chain each run's starting cursor.
+    chained = runs.withColumn(
+        "cursor_before",
+        F.coalesce(F.lag("cursor_after").over(Window.orderBy("run_no")), F.lit(C.START_ID).cast("long")),
+    )
+    last = chained.agg(F.max("run_no").alias("run_no"), F.max("cursor_after").alias("cursor_after"))
+    final = last.select(
+        F.coalesce(F.col("run_no") + 1, F.lit(1)).cast("int").alias("run_no"),
+        F.coalesce("cursor_after", F.lit(C.START_ID).cast("long")).alias("cursor_before"),
+        F.lit(0).cast("long").alias("rows_read"),
+        F.coalesce("cursor_after", F.lit(C.START_ID).cast("long")).alias("cursor_after"),
+    )
+    return chained.select("run_no", "cursor_before", "rows_read", "cursor_after").unionByName(final)
 
 
 def staged_orders_changed_since(
@@ -213,6 +228,18 @@ def outbox_batch_high_water_marks(spark: SparkSession, source_dir: str, size: in
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)
+DELIVERY_OFFSET_RUNS_SQL = """
+WITH runs AS (
+    SELECT CAST((row_number() OVER (ORDER BY api_offset) - 1) // 50000 + 1 AS INTEGER) AS run_no, api_offset
+    FROM api_deliveries
+), per_run AS (
+    SELECT run_no, count(*) AS rows_read, max(api_offset) AS cursor_after FROM runs GROUP BY run_no
+)
+SELECT run_no, coalesce(lag(cursor_after) OVER (ORDER BY run_no), -1) AS cursor_before, rows_read, cursor_after
+FROM per_run
+UNION ALL
+SELECT coalesce(max(run_no), 0) + 1, coalesce(max(cursor_after), -1), 0, coalesce(max(cursor_after), -1) FROM per_run
+"""
 NEXT_OUTBOX_BATCH_SQL = "SELECT * FROM bonus_outbox WHERE id > -1 ORDER BY id LIMIT 10000"
 NEXT_ORDER_DOCUMENT_BATCH_SQL = """
 SELECT DISTINCT ON (_id, update_ts) _id, update_ts, final_status, date FROM order_docs
