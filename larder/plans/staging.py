@@ -56,6 +56,27 @@ def stage_by_id(wh: Warehouse, source: DataFrame, table: str, workflow: str) ->
     return RunReport(int(stats["rows"]), cursor)
 
 
+def append_new_ids(wh: Warehouse, rows: DataFrame, table: str, low: int) -> None:
+    """Append the rows whose id is not stored yet. Only stored ids from ``low`` on are
+    checked (a filter Parquet statistics can prune), so the cost is that of the batch."""
+    stored = wh.read("stg", table).where(F.col("id") >= F.lit(low)).select("id")
+    wh.append("stg", table, rows.join(stored, "id", "left_anti"))
+
+
+def stage_log_by_id(wh: Warehouse, source: DataFrame, table: str, workflow: str) -> RunReport:
+    """Mirror an append-only source (rows never change once written) by id: rows above the
+    cursor are appended unless a repeated run stored them already."""
+    after = _id_cursor(wh, "stg", workflow)
+    delta = source.where(F.col("id") > F.lit(after))
+    stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
+    if not stats["rows"]:
+        return RunReport(0, wh.cursor("stg", workflow))
+    append_new_ids(wh, delta, table, after + 1)
+    cursor = Cursor(last_loaded_id=int(stats["max_id"]))
+    wh.save_cursor("stg", workflow, cursor)
+    return RunReport(int(stats["rows"]), cursor)
+
+
 def rank_rules() -> dict:
     """Staging rules of loyalty ranks."""
     return {
@@ -262,7 +283,7 @@ def stage_bonus_users(wh: Warehouse, source: DataFrame) -> list[RunReport]:
 
 
 def stage_bonus_events(wh: Warehouse, source: DataFrame) -> list[RunReport]:
-    return [stage_by_id(wh, source, "bonussystem_events", C.WF_STG_BONUS_EVENTS)]
+    return [stage_log_by_id(wh, source, "bonussystem_events", C.WF_STG_BONUS_EVENTS)]
 
 
 def stage_bonus_ranks(wh: Warehouse, source: DataFrame) -> list[RunReport]:
