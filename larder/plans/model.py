@@ -475,15 +475,27 @@ def sales_lookups(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id", "left").join(products, "product_id", "left")
 
 
-def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_before_cursor: bool = False) -> RunReport:
+class BatchRejected(ValueError):
+    """A batch was rejected whole under the failing policy; nothing of it was written."""
+
+
+def load_fct_product_sales(
+    wh: Warehouse,
+    events: DataFrame | None = None,
+    stop_before_cursor: bool = False,
+    on_error: str = "quarantine",
+) -> RunReport:
     """Turn bonus transactions after the id cursor (and held lines) into facts.
 
     The cursor is the outbox id, so a row written late with an old ``event_ts`` is still
     read. Facts are keyed on ``(event_id, line_pos)``; a rerun after a failure between the
     fact write and the cursor save skips lines already stored. Lines whose order or open
     product is not loaded yet are held and retried; malformed events and lines breaking a
-    rule are quarantined.
+    rule are quarantined. With ``on_error="fail"``, any such row rejects the whole batch
+    before anything is written, and the cursor stays before it.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     after = _id_cursor(wh, "dds", C.WF_DDS_SALES)
     if events is None:
         delta = wh.read("stg", "bonussystem_events", spread=True).where(F.col("id") > F.lit(after))
@@ -498,6 +510,11 @@ def load_fct_product_sales(wh: Warehouse, events: DataFrame | None = None, stop_
     lines, rejected = split_parsed(parsed)
     lines = lines.withColumnRenamed("quantity", "count")
     good, bad = split_by_reasons(lines, failed_rules(line_rules()))
+    if on_error == "fail":
+        bad_events = rejected.select("event_id").unionByName(bad.select("event_id")).distinct().limit(5).collect()
+        if bad_events:
+            parsed.unpersist()
+            raise BatchRejected(f"batch after outbox id {after} rejected; bad events include {[r.event_id for r in bad_events]}")
     held = wh.read("dds", "held_sales_lines").drop("reason")
     candidates = good.select(*held.columns).unionByName(held).dropDuplicates(["event_id", "line_pos"])
     looked_up = sales_lookups(wh, candidates).persist()

@@ -154,3 +154,22 @@ def test_resume_after_a_stop_between_facts_and_cursor(spark, warehouse_root):
     model.load_fct_product_sales(restarted)
     facts = restarted.read("dds", "fct_product_sales")
     assert facts.count() == 5 and facts.select("event_id", "line_pos").distinct().count() == 5
+
+
+def test_failing_policy_rejects_the_whole_batch(spark, warehouse_root):
+    from larder.plans.model import BatchRejected
+
+    wh = Warehouse(spark, warehouse_root)
+    base = golden_sources(spark)
+    # A truncated payload, made up for the test.
+    broken = spark.createDataFrame([(50, O5, "bonus_transaction", '{"order_id": "o1", "product_pay')], SOURCES["bonus_outbox"])
+    stage_sources(wh, SimpleNamespace(**{**vars(base), "bonus_outbox": base.bonus_outbox.unionByName(broken)}),
+                  ["bonus_outbox", "user_docs", "restaurant_docs", "order_docs"])
+    for load in (model.load_dm_users, model.load_dm_restaurants, model.load_dm_timestamps, model.load_dm_products, model.load_dm_orders):
+        load(wh)
+    with pytest.raises(BatchRejected):
+        model.load_fct_product_sales(wh, on_error="fail")
+    assert wh.read("dds", "fct_product_sales").count() == 0 and wh.cursor("dds", C.WF_DDS_SALES) is None
+    model.load_fct_product_sales(wh)
+    assert wh.read("dds", "fct_product_sales").count() == 5
+    assert [r.record_key for r in wh.quarantined("fct_product_sales").collect()] == ["50"]
