@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from larder import config as C
 from larder.functions.json import MICROS_FORMAT, canonical_json
 from larder.operators.merge import latest_per_key, upsert
+from larder.operators.positions import with_positions
 from larder.operators.quality import failed_rules, split_by_reasons
 from larder.sources.listing import TableListing
 from larder.warehouse.store import Cursor, Warehouse
@@ -291,8 +292,41 @@ def stage_bonus_ranks(wh: Warehouse, source: DataFrame) -> list[RunReport]:
 
 
 def stage_documents(wh: Warehouse, source: DataFrame, table: str, workflow: str, cap: int | None) -> list[RunReport]:
-    """Land documents in capped runs until caught up, then compact the current snapshot."""
-    reports = run_until_empty(stage_documents_run, wh, source, table, workflow, cap)
+    """Land documents in runs of at most ``cap`` until caught up, then compact the snapshot.
+
+    The pending versions are ordered once: each gets its global position in
+    ``(update_ts, _id)`` order (a distributed pass, see ``with_positions``), and they are
+    written to the shared folder partitioned by run number ``position // cap``. Run ``n``
+    then reads only its own partition, so catching up costs one pass over the backlog
+    rather than one pass per run. Every run lands its batch and saves its cursor before the
+    next starts; the last, empty run is reported as well.
+    """
+    if cap is None:
+        reports = run_until_empty(stage_documents_run, wh, source, table, workflow, cap)
+        compact_documents(wh, table)
+        return reports
+    ts, key = _pair_cursor(wh, "stg", workflow)
+    pending = next_document_batch(source, ts, key, None)
+    positioned = with_positions(pending, ["update_ts", "_id"]).withColumn(
+        "run", F.floor(F.col("position") / F.lit(cap)).cast("long")
+    )
+    folder = f"{wh.root}/_pending/{table}/{wh.last_commit('stg', f'{table}_versions') + 1:09d}"
+    positioned.drop("position").write.partitionBy("run").parquet(folder)
+    runs = (
+        wh.spark.read.parquet(folder)
+        .groupBy("run")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("update_ts", "_id")).alias("last"))
+        .orderBy("run")
+        .collect()
+    )  # one small row per run
+    reports = []
+    for run in runs:
+        batch = wh.spark.read.schema(source.schema).parquet(f"{folder}/run={run['run']}")
+        land_document_batch(wh, land_documents(batch), table)
+        cursor = Cursor(last_loaded_ts=run["last"]["update_ts"], last_loaded_key=run["last"]["_id"])
+        wh.save_cursor("stg", workflow, cursor)
+        reports.append(RunReport(int(run["rows"]), cursor))
+    reports.append(RunReport(0, wh.cursor("stg", workflow)))
     compact_documents(wh, table)
     return reports
 
