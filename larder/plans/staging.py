@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import config as C
 from larder.functions.json import MICROS_FORMAT, canonical_json
@@ -312,8 +313,9 @@ def stage_documents(wh: Warehouse, source: DataFrame, table: str, workflow: str,
     )
     folder = f"{wh.root}/_pending/{table}/{wh.last_commit('stg', f'{table}_versions') + 1:09d}"
     positioned.drop("position").write.partitionBy("run").parquet(folder)
+    pending_schema = T.StructType(source.schema.fields + [T.StructField("run", T.LongType())])
     runs = (
-        wh.spark.read.parquet(folder)
+        wh.spark.read.schema(pending_schema).parquet(folder)
         .groupBy("run")
         .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("update_ts", "_id")).alias("last"))
         .orderBy("run")
