@@ -295,3 +295,16 @@ BONUS_PAYMENT_LINES_SQL = MODEL_TABLES_SQL + """
 SELECT event_id, line_pos, event_ts, order_id, product_id, quantity, price, bonus_payment, bonus_grant
 FROM accepted_lines
 """
+
+# Business columns of the dimensions (every column but the surrogate id).
+DIM_USERS_SQL = MODEL_TABLES_SQL + "SELECT user_id, user_name, user_login FROM dim_users"
+DIM_RESTAURANTS_SQL = MODEL_TABLES_SQL + "SELECT restaurant_id, restaurant_name, active_from, active_to FROM dim_restaurants"
+DIM_TIMESTAMPS_SQL = MODEL_TABLES_SQL + """
+SELECT ts, CAST(year(ts) AS SMALLINT) AS year, CAST(month(ts) AS SMALLINT) AS month, CAST(day(ts) AS SMALLINT) AS day,
+       strftime(ts, '%H:%M:%S') AS time, CAST(ts AS DATE) AS date
+FROM dim_timestamps
+"""
+DIM_COURIERS_SQL = MODEL_TABLES_SQL + "SELECT origin_id, name FROM dim_couriers"
+DIM_PRODUCTS_SQL = MODEL_TABLES_SQL + """
+SELECT product_id, active_from, product_name, product_price, restaurant_key, active_to FROM dim_products
+"""
