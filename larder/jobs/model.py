@@ -214,7 +214,7 @@ def typed_order_records(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_date",
         "restaurant_key",
         "user_key",
-        F.when(F.col("object_value").isNotNull(), F.col("item_count")).cast("int").alias("item_count"),
+        F.col("item_count").cast("int").alias("item_count"),
     )
 
 
@@ -308,3 +308,9 @@ DIM_COURIERS_SQL = MODEL_TABLES_SQL + "SELECT origin_id, name FROM dim_couriers"
 DIM_PRODUCTS_SQL = MODEL_TABLES_SQL + """
 SELECT product_id, active_from, product_name, product_price, restaurant_key, active_to FROM dim_products
 """
+TYPED_ORDER_RECORDS_SQL = """
+SELECT _id AS order_key, final_status AS order_status, date_trunc('second', date) AS order_date,
+       restaurant.id AS restaurant_key, "user".id AS user_key, CAST(len(order_items) AS INTEGER) AS item_count
+FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1
+"""

@@ -268,3 +268,30 @@ STAGE_BONUS_RANKS_SQL = """
 SELECT * FROM bonus_ranks
 WHERE length(name) <= 2048 AND bonus_percent >= 0 AND min_payment_threshold >= 0
 """
+LAND_WITH_LOAD_TIME_SQL = """
+WITH bounds AS (SELECT (min(api_offset) + max(api_offset)) // 2 AS middle FROM api_deliveries),
+latest AS (
+    SELECT * FROM api_deliveries QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY api_offset DESC) = 1
+)
+SELECT l.delivery_id AS object_id, l.order_ts AS object_ts, l.rate, l.tip_sum,
+       CASE WHEN EXISTS (SELECT 1 FROM api_deliveries d, bounds b WHERE d.delivery_id = l.delivery_id AND d.api_offset > b.middle)
+            THEN TIMESTAMP '2024-01-02 00:00:00' ELSE TIMESTAMP '2024-01-01 00:00:00' END AS updated_at
+FROM latest l
+"""
+WORKFLOW_CURSOR_STATE_SQL = """
+SELECT 'users_origin_to_stg_workflow' AS workflow_key, coalesce(max(id), -1) AS last_loaded_id,
+       CAST(NULL AS TIMESTAMP) AS last_loaded_ts, CAST(NULL AS BIGINT) AS last_loaded_offset FROM bonus_users
+UNION ALL SELECT 'ranks_origin_to_stg_workflow', coalesce(max(id), -1), NULL, NULL FROM bonus_ranks
+UNION ALL SELECT 'events_origin_to_stg_workflow', coalesce(max(id), -1), NULL, NULL FROM bonus_outbox
+UNION ALL SELECT 'ordersystem_users_origin_to_stg_workflow', NULL,
+    coalesce(max(update_ts) FILTER (WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'), TIMESTAMP '2022-01-01 00:00:00'), NULL
+    FROM user_docs
+UNION ALL SELECT 'ordersystem_restaurants_origin_to_stg_workflow', NULL,
+    coalesce(max(update_ts) FILTER (WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'), TIMESTAMP '2022-01-01 00:00:00'), NULL
+    FROM restaurant_docs
+UNION ALL SELECT 'ordersystem_orders_origin_to_stg_workflow', NULL,
+    coalesce(max(update_ts) FILTER (WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'), TIMESTAMP '2022-01-01 00:00:00'), NULL
+    FROM order_docs
+UNION ALL SELECT 'couriers_origin_to_stg_workflow', NULL, NULL, coalesce(max(api_offset), -1) FROM api_couriers
+UNION ALL SELECT 'deliveries_origin_to_stg_workflow', NULL, NULL, coalesce(max(api_offset), -1) FROM api_deliveries
+"""

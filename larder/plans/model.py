@@ -281,7 +281,7 @@ def typed_orders(versions: DataFrame) -> DataFrame:
         cut_to_second(doc["date"]).alias("order_date"),
         doc["restaurant"]["id"].alias("restaurant_key"),
         doc["user"]["id"].alias("user_key"),
-        F.coalesce(F.size(doc["order_items"]), F.lit(0)).alias("item_count"),
+        F.when(doc["order_items"].isNotNull(), F.size(doc["order_items"])).alias("item_count"),
         "update_ts",
         "object_id",
         "object_value",
