@@ -295,3 +295,16 @@ UNION ALL SELECT 'ordersystem_orders_origin_to_stg_workflow', NULL,
 UNION ALL SELECT 'couriers_origin_to_stg_workflow', NULL, NULL, coalesce(max(api_offset), -1) FROM api_couriers
 UNION ALL SELECT 'deliveries_origin_to_stg_workflow', NULL, NULL, coalesce(max(api_offset), -1) FROM api_deliveries
 """
+ORDER_DOCUMENT_CATCH_UP_RUNS_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT _id, update_ts FROM order_docs WHERE update_ts > TIMESTAMP '2022-01-01 00:00:00'
+), runs AS (
+    SELECT CAST((row_number() OVER (ORDER BY update_ts, _id) - 1) // 10000 + 1 AS INTEGER) AS run_no, update_ts, _id
+    FROM pairs
+), per_run AS (
+    SELECT run_no, CAST(count(*) AS INTEGER) AS rows_read, max((update_ts, _id)) AS last FROM runs GROUP BY run_no
+)
+SELECT run_no, rows_read, last[1] AS cursor_update_ts, last[2] AS cursor_id FROM per_run
+UNION ALL
+SELECT coalesce(max(run_no), 0) + 1, 0, arg_max(last[1], run_no), arg_max(last[2], run_no) FROM per_run
+"""
