@@ -182,20 +182,25 @@ def near_duplicate_groups(
         F.posexplode(F.array(*(F.expr(f"filter(shared, h -> shiftrightunsigned(h, 32) * {fragments} div 4294967296 = {i})") for i in range(fragments)))).alias("fragment", "part"),
     )
     rare = F.expr(f"n_ngrams - cast(ceil(n_ngrams * {percent} / 100) as bigint) + 1 - (n_ngrams - size(shared))")
-    keys = members.select("doc_id", "n_ngrams", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), rare).cast("int"))).alias("gram"))
-    near = F.lit(100) * F.least("n", "m") >= F.lit(percent) * F.greatest("n", "m")
+    keys = members.select("doc_id", "n_ngrams", F.size("shared").alias("n_shared"), F.posexplode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), rare).cast("int"))).alias("at", "gram"))
+    # A link takes more of the smaller set than of the larger, so the smaller one needs only the rarest of these.
+    keys = keys.withColumn("small", F.expr(f"at - n_shared <= -ceil(n_ngrams * {2 * percent} / {100 + percent})")).drop("at")
+    # Only shared n-grams can overlap, so both sets need as many of them as a link of their sizes takes.
+    near = F.lit(100 + percent) * F.least("n", "m", "s", "t") >= F.lit(percent) * (F.col("n") + F.col("m"))
 
     links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     groups = links.select(F.col("a").alias("doc_id"), F.col("a").alias("component"))
-    for _ in range(HUB_PASSES):
+    for turn in range(HUB_PASSES):
+        # First a few hubs for a whole group, then others for each n-gram, which only classes still apart meet.
+        draw = [F.col("gram"), F.lit(turn)] if turn else []
         labelled = keys.join(groups, "doc_id")
         hubs = labelled.groupBy("gram").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            *(F.min(F.struct(F.xxhash64("component", F.lit(j)), F.xxhash64("doc_id", F.lit(j)), "doc_id", "component", "n_ngrams")).alias(f"h{j}") for j in range(HUBS)),
+            *(F.min(F.struct(F.xxhash64("doc_id", *draw, F.lit(j)), "doc_id", "component", "n_ngrams", "n_shared")).alias(f"h{j}") for j in range(HUBS)),
         ).where("low < high").select("gram", F.explode(F.array(*(f"h{j}" for j in range(HUBS)))).alias("hub"))
         pairs = (
             labelled.join(hubs, "gram").where(F.col("component") != F.col("hub.component"))
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"), F.col("n_ngrams").alias("n"), F.col("hub.n_ngrams").alias("m"))
+            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"), F.col("n_ngrams").alias("n"), F.col("hub.n_ngrams").alias("m"), F.col("n_shared").alias("s"), F.col("hub.n_shared").alias("t"))
             .where(near).select("a", "b").distinct()
         )
         links = links.union(_linked(pairs, parts, percent)).checkpoint()
@@ -203,10 +208,10 @@ def near_duplicate_groups(
 
     labelled = keys.join(groups, "doc_id")
     mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("gram"), "gram").select("gram", "doc_id", "component", "n_ngrams").checkpoint()
-    one = apart.select("gram", F.col("doc_id").alias("a"), F.col("component").alias("c"), F.col("n_ngrams").alias("n"))
-    two = apart.select("gram", F.col("doc_id").alias("b"), F.col("component").alias("d"), F.col("n_ngrams").alias("m"))
-    pairs = one.join(two, "gram").where((F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & near).select("a", "b").distinct()
+    apart = labelled.join(mixed.select("gram"), "gram").select("gram", "doc_id", "component", "n_ngrams", "n_shared", "small").checkpoint()
+    one = apart.where("small").select("gram", F.col("doc_id").alias("a"), F.col("component").alias("c"), F.col("n_ngrams").alias("n"), F.col("n_shared").alias("s"))
+    two = apart.select("gram", F.col("doc_id").alias("b"), F.col("component").alias("d"), F.col("n_ngrams").alias("m"), F.col("n_shared").alias("t"))
+    pairs = one.join(two, "gram").where((F.struct("n", "a") < F.struct("m", "b")) & (F.col("c") != F.col("d")) & near).select("a", "b").distinct()
     groups = connected_components(links.union(_linked(pairs, parts, percent))).withColumnRenamed("node", "doc_id")
 
     named = classes.join(groups, "doc_id").select("signature", "n_ngrams", F.col("component").alias("component_id")).checkpoint()
