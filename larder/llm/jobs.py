@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import archives, decontamination, embedding_links, language, line_templates, ngram_join, pieces, token_counts
+from larder.llm import archives, decontamination, embedding_links, language, line_templates, ngram_join, pieces, repeated_spans, token_counts
 from larder.session import new_run_folder
 
 HELD_OUT = "coalesce(pmod(crc32(cast(cast(doc_id as string) as binary)), 3) = 1, false)"
@@ -81,3 +81,9 @@ def encoded_documents(spark: SparkSession, source_dir: str, model: str | None =
     encoded = pieces.encode(spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text"), known)
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return pieces.decode(encoded, known).select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", exact.alias("exact"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages of 20 words and more that occurred earlier in the corpus; returns counts and a hash of what is left."""
+    found = repeated_spans.drop_repeated_spans(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
