@@ -79,7 +79,8 @@ def parse_bonus_transaction(df: DataFrame, value_col: str = "event_value", into:
     """
     text = F.col(value_col)
     step = _evaluate_once(df, _env=F.from_json(text, _ENVELOPE), _valid=F.try_parse_json(text).isNotNull())
-    is_array = F.coalesce(F.ltrim(F.col("_env.product_payments")).startswith("["), F.lit(False))
+    # A quoted string may hold brackets too, so the JSON type decides.
+    is_array = F.try_variant_get(F.try_parse_json(text), "$.product_payments", "array<variant>").isNotNull()
     step = _evaluate_once(
         step, _is_array=is_array, _lines=F.when(is_array, F.from_json(F.col("_env.product_payments"), _LINES))
     )

@@ -248,7 +248,7 @@ def courier_ids_across_batches(spark: SparkSession, source_dir: str) -> DataFram
 
     couriers = read_source(spark, source_dir, "api_couriers")
     bounds = couriers.agg(F.min("api_offset"), F.max("api_offset")).first()
-    middle = (bounds[0] + bounds[1]) // 2
+    middle = ((bounds[0] or 0) + (bounds[1] or 0)) // 2
     wh = open_warehouse(spark)
     last_first_batch_id = 0
     for batch_no, batch in ((1, couriers.where(F.col("api_offset") <= middle)), (2, couriers.where(F.col("api_offset") > middle))):

@@ -55,12 +55,12 @@ def stage_order_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Couriers landed from the paged API listing, five pages per run."""
-    return _staged(spark, source_dir, "api_couriers", "deliverysystem_couriers")
+    return _staged(spark, source_dir, "api_couriers", "deliverysystem_couriers").drop("api_offset")
 
 
 def stage_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries landed from the paged API listing, fifty pages per run."""
-    return _staged(spark, source_dir, "api_deliveries", "deliverysystem_deliveries")
+    return _staged(spark, source_dir, "api_deliveries", "deliverysystem_deliveries").drop("api_offset")
 
 
 _CURSOR_REPORT = T.StructType(
@@ -113,7 +113,7 @@ def land_with_load_time(spark: SparkSession, source_dir: str) -> DataFrame:
     its batch's load time, changed or not."""
     deliveries = read_source(spark, source_dir, "api_deliveries")
     bounds = deliveries.agg(F.min("api_offset"), F.max("api_offset")).first()
-    middle = (bounds[0] + bounds[1]) // 2
+    middle = ((bounds[0] or 0) + (bounds[1] or 0)) // 2
     wh = open_warehouse(spark)
     batches = (
         (deliveries.where(F.col("api_offset") <= middle), dt.datetime(2024, 1, 1)),

@@ -50,10 +50,8 @@ def settlement_rows(wh: Warehouse) -> DataFrame:
     per order rather than once per line and ``orders_count`` needs no distinct count.
     """
     fact = wh.read("dds", "fct_product_sales")
-    products = wh.read("dds", "dm_products").select(F.col("id").alias("product_id"))
     per_order = (
-        fact.join(products, "product_id", "left_semi")
-        .groupBy("order_id")
+        fact.groupBy("order_id")
         .agg(
             F.sum("total_sum").alias("total_sum"),
             F.sum("bonus_payment").alias("bonus_payment"),

@@ -19,7 +19,7 @@ from larder.functions.money import to_money
 from larder.functions.time import calendar_parts, cut_to_second
 from larder.operators.merge import assign_ids, latest_per_key, max_value, scd2_merge, upsert
 from larder.operators.quality import failed_rules, null_columns, split_by_reasons
-from larder.plans.staging import RunReport, _id_cursor, _pair_cursor, after_pair
+from larder.plans.staging import RunReport, _id_cursor, current_documents
 from larder.warehouse.store import Cursor, Warehouse
 
 _TS_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
@@ -77,16 +77,20 @@ def parse_doc(col: str, schema: T.StructType):
 
 
 def _doc_delta(wh: Warehouse, log: str, workflow: str) -> DataFrame:
-    """Landed document versions after the model cursor ``(update_ts, object_id)``."""
-    ts, key = _pair_cursor(wh, "dds", workflow)
-    return wh.read("stg", log, spread=True).where(after_pair("update_ts", "object_id", ts, key))
+    """Document versions landed since the model's last load, however old their update time is."""
+    saved = wh.cursor("dds", workflow)
+    return wh.read_since("stg", log, (saved.last_loaded_id if saved else None) or 0, spread=True)
 
 
-def _save_pair_cursor(wh: Warehouse, workflow: str, delta: DataFrame) -> RunReport:
+def _save_pair_cursor(wh: Warehouse, workflow: str, delta: DataFrame, log: str) -> RunReport:
+    """Save the log's last commit, from which the next load goes on, and the newest version seen."""
     stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("update_ts", "object_id")).alias("last")).first()
     if not stats["rows"]:
         return RunReport(0, wh.cursor("dds", workflow))
-    cursor = Cursor(last_loaded_ts=stats["last"]["update_ts"], last_loaded_key=stats["last"]["object_id"])
+    last, saved = (stats["last"]["update_ts"], stats["last"]["object_id"]), wh.cursor("dds", workflow)
+    if saved is not None and saved.last_loaded_ts is not None:
+        last = max(last, (saved.last_loaded_ts, saved.last_loaded_key or ""))
+    cursor = Cursor(last_loaded_id=wh.last_commit("stg", log), last_loaded_ts=last[0], last_loaded_key=last[1])
     wh.save_cursor("dds", workflow, cursor)
     return RunReport(int(stats["rows"]), cursor)
 
@@ -120,11 +124,12 @@ def typed_users(versions: DataFrame) -> DataFrame:
 def load_dm_users(wh: Warehouse) -> RunReport:
     """Upsert changed users on ``user_id``; a user with a null name or login is quarantined."""
     delta = _doc_delta(wh, "ordersystem_users_versions", C.WF_DDS_USERS)
-    good, bad = split_by_reasons(typed_users(delta), null_columns(["user_name", "user_login"]))
+    changed = current_documents(wh, "ordersystem_users").join(delta.select("object_id"), "object_id", "left_semi")
+    good, bad = split_by_reasons(typed_users(changed), null_columns(["user_name", "user_login"]))
     dim = wh.read("dds", "dm_users")
     wh.replace("dds", "dm_users", upsert(dim, good.drop("object_value", "update_ts"), ["user_id"], id_col="id"))
     _quarantine(wh, "dm_users", bad, "user_id", "object_value")
-    return _save_pair_cursor(wh, C.WF_DDS_USERS, delta)
+    return _save_pair_cursor(wh, C.WF_DDS_USERS, delta, "ordersystem_users_versions")
 
 
 # ------------------------------------------------------------------ restaurants (SCD2 on name)
@@ -159,7 +164,7 @@ def load_dm_restaurants(wh: Warehouse) -> RunReport:
         allowMissingColumns=True,
     )
     _quarantine(wh, "dm_restaurants", rejected, "restaurant_id", "object_value")
-    return _save_pair_cursor(wh, C.WF_DDS_RESTAURANTS, delta)
+    return _save_pair_cursor(wh, C.WF_DDS_RESTAURANTS, delta, "ordersystem_restaurants_versions")
 
 
 # ------------------------------------------------------------------ timestamps
@@ -191,7 +196,7 @@ def load_dm_timestamps(wh: Warehouse) -> RunReport:
     new = good.join(dim.select("ts"), "ts", "left_anti")
     wh.append("dds", "dm_timestamps", assign_ids(new, max_value(dim, "id")))
     _quarantine(wh, "dm_timestamps", bad.withColumn("payload", F.col("ts").cast("string")), "ts", "payload")
-    return _save_pair_cursor(wh, C.WF_DDS_TIMESTAMPS, delta)
+    return _save_pair_cursor(wh, C.WF_DDS_TIMESTAMPS, delta, "ordersystem_orders_versions")
 
 
 # ------------------------------------------------------------------ couriers
@@ -267,7 +272,7 @@ def load_dm_products(wh: Warehouse) -> RunReport:
         "product_id", "reasons", F.to_json(F.struct("restaurant_key", "active_from", "product_name", "price_text")).alias("payload")
     )
     _quarantine(wh, "dm_products", rejected, "product_id", "payload")
-    return _save_pair_cursor(wh, C.WF_DDS_PRODUCTS, delta)
+    return _save_pair_cursor(wh, C.WF_DDS_PRODUCTS, delta, "ordersystem_restaurants_versions")
 
 
 # ------------------------------------------------------------------ orders
@@ -319,7 +324,7 @@ def load_dm_orders(wh: Warehouse) -> RunReport:
     )
     wh.replace("dds", "held_orders", looked_up.where(~found).select("object_id", "object_value", "update_ts"))
     looked_up.unpersist()
-    return _save_pair_cursor(wh, C.WF_DDS_ORDERS, delta)
+    return _save_pair_cursor(wh, C.WF_DDS_ORDERS, delta, "ordersystem_orders_versions")
 
 
 # ------------------------------------------------------------------ deliveries
@@ -337,6 +342,7 @@ def typed_deliveries(staged: DataFrame) -> DataFrame:
         "object_value",
         "object_ts",
         "updated_at",
+        "api_offset",
     )
 
 

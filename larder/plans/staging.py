@@ -15,6 +15,7 @@ Every run writes its data first and saves its cursor last; a repeated run change
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -211,7 +212,7 @@ def stage_documents_run(
 
 # ------------------------------------------------------------------ delivery-service API
 
-def _next_load_time(wh: Warehouse, table: str, column: str) -> dt.datetime:
+def next_load_time(wh: Warehouse, table: str, column: str) -> dt.datetime:
     """The run's load time: now in whole seconds, and always after the previous run's."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     if not wh.has("stg", table):
@@ -229,11 +230,11 @@ def land_api_batch(
     load_time: dt.datetime,
     offset_col: str = "api_offset",
 ) -> None:
-    """Upsert API records on ``key_col`` (the highest offset wins) with ``updated_at`` set to
-    the batch's load time, whether the record changed or not."""
+    """Upsert API records on ``key_col`` with ``updated_at`` set to the batch's load time,
+    whether the record changed or not. The highest offset wins, in whatever order batches come."""
     batch = latest_per_key(read, [key_col], [offset_col])
-    staged = envelope(batch).withColumn("updated_at", F.lit(load_time).cast("timestamp_ntz"))
-    wh.replace("stg", table, upsert(wh.read("stg", table), staged, ["object_id"]))
+    staged = envelope(batch, offset_col).withColumn("updated_at", F.lit(load_time).cast("timestamp_ntz"))
+    wh.replace("stg", table, upsert(wh.read("stg", table), staged, ["object_id"], order=["api_offset"]))
 
 
 def stage_api_run(
@@ -254,7 +255,7 @@ def stage_api_run(
         stats = read.agg(F.count(F.lit(1)).alias("rows"), F.max(listing.offset_col).alias("last")).first()
         if not stats["rows"]:
             return RunReport(0, saved)
-        stamp = load_time or _next_load_time(wh, table, "updated_at")
+        stamp = load_time or next_load_time(wh, table, "updated_at")
         land_api_batch(wh, read, table, key_col, envelope, stamp, listing.offset_col)
     finally:
         read.unpersist()
@@ -263,18 +264,21 @@ def stage_api_run(
     return RunReport(int(stats["rows"]), cursor)
 
 
-def courier_envelope(batch: DataFrame) -> DataFrame:
+def courier_envelope(batch: DataFrame, offset_col: str = "api_offset") -> DataFrame:
     return batch.select(
-        F.col("_id").alias("object_id"), canonical_json(batch, ["_id", "name"]).alias("object_value")
+        F.col("_id").alias("object_id"),
+        canonical_json(batch, ["_id", "name"]).alias("object_value"),
+        F.col(offset_col).cast("long").alias("api_offset"),
     )
 
 
-def delivery_envelope(batch: DataFrame) -> DataFrame:
-    fields = [c for c in batch.columns if c != "api_offset"]
+def delivery_envelope(batch: DataFrame, offset_col: str = "api_offset") -> DataFrame:
+    fields = [c for c in batch.columns if c != offset_col]
     return batch.select(
         F.col("delivery_id").alias("object_id"),
         canonical_json(batch, fields, MICROS_FORMAT).alias("object_value"),
         F.col("order_ts").alias("object_ts"),
+        F.col(offset_col).cast("long").alias("api_offset"),
     )
 
 
@@ -311,7 +315,9 @@ def stage_documents(wh: Warehouse, source: DataFrame, table: str, workflow: str,
     positioned = with_positions(pending, ["update_ts", "_id"]).withColumn(
         "run", F.floor(F.col("position") / F.lit(cap)).cast("long")
     )
-    folder = f"{wh.root}/_pending/{table}/{wh.last_commit('stg', f'{table}_versions') + 1:09d}"
+    if pending.isEmpty():
+        return [RunReport(0, wh.cursor("stg", workflow))]
+    folder = f"{wh.root}/_pending/{table}/{uuid.uuid4().hex}"
     positioned.drop("position").write.partitionBy("run").parquet(folder)
     pending_schema = T.StructType(source.schema.fields + [T.StructField("run", T.LongType())])
     runs = (

@@ -82,9 +82,9 @@ STAGING: dict[str, T.StructType] = {
     "ordersystem_users_versions": DOCUMENT,
     "ordersystem_restaurants_versions": DOCUMENT,
     "ordersystem_orders_versions": DOCUMENT,
-    "deliverysystem_couriers": _schema(("object_id", S), ("object_value", S), ("updated_at", TS)),
+    "deliverysystem_couriers": _schema(("object_id", S), ("object_value", S), ("updated_at", TS), ("api_offset", L)),
     "deliverysystem_deliveries": _schema(
-        ("object_id", S), ("object_value", S), ("object_ts", TS), ("updated_at", TS)
+        ("object_id", S), ("object_value", S), ("object_ts", TS), ("updated_at", TS), ("api_offset", L)
     ),
 }
 
@@ -141,7 +141,7 @@ MODEL: dict[str, T.StructType] = {
     # Retry sets: rows that missed a lookup and are tried again on every later run.
     "held_orders": _schema(("object_id", S), ("object_value", S), ("update_ts", TS)),
     "held_deliveries": _schema(
-        ("object_id", S), ("object_value", S), ("object_ts", TS), ("updated_at", TS)
+        ("object_id", S), ("object_value", S), ("object_ts", TS), ("updated_at", TS), ("api_offset", L)
     ),
     "held_sales_lines": _schema(
         ("event_id", L),

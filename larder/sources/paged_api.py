@@ -48,15 +48,19 @@ class PagedApiReader(DataSourceReader):
 
     def read(self, partition: _Page) -> Iterator[tuple]:
         first = self.after + 1 + partition.page_no * self.page_size
-        url = self.url.format(offset=first, limit=self.page_size)
-        request = urllib.request.Request(url, headers=self.headers)
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            records = json.loads(response.read().decode("utf-8"))
-        if not records:
+        offset, end = first, first + self.page_size
+        while offset < end:  # the server may send fewer records than asked, so go on after the last one
+            url = self.url.format(offset=offset, limit=end - offset)
+            request = urllib.request.Request(url, headers=self.headers)
+            with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                records = json.loads(response.read().decode("utf-8"))
+            if not records:
+                break
+            for i, record in enumerate(records[: end - offset]):
+                yield (partition.page_no, offset + i, json.dumps(record, ensure_ascii=False, sort_keys=True))
+            offset += len(records)
+        if offset == first:
             yield (partition.page_no, None, None)
-            return
-        for i, record in enumerate(records[: self.page_size]):
-            yield (partition.page_no, first + i, json.dumps(record, ensure_ascii=False, sort_keys=True))
 
 
 class PagedApiDataSource(DataSource):

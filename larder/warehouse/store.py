@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 import os
 from dataclasses import dataclass, field
 
@@ -123,12 +124,18 @@ class Warehouse:
     def _commit(self, **values) -> None:
         row = {name: None for name in _LOG_FIELDS} | values | {"seq": self._seq + 1}
         target = f"{self._log_dir}/{row['seq']:012d}.json"
-        with self._fs.open_output_stream(target) as stream:
+        if self._fs.get_file_info(target).type != pafs.FileType.NotFound:
+            raise RuntimeError(f"commit {row['seq']} exists: another load writes to {self.root}")
+        # Written under a name the log ignores and then renamed, so a commit is whole or absent.
+        draft = f"{target}.{uuid.uuid4().hex}.draft"
+        with self._fs.open_output_stream(draft) as stream:
             stream.write(json.dumps(_encode(row), ensure_ascii=False).encode("utf-8"))
+        self._fs.move(draft, target)
         self._apply(row)
 
     def _next_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}/{self._seq + 1:09d}"
+        """A folder no earlier attempt has used, so a load stopped before its commit can run again."""
+        return f"{self.root}/{layer}/{name}/{self._seq + 1:09d}-{uuid.uuid4().hex[:8]}"
 
     # ------------------------------------------------------------------ tables
     def schema(self, layer: str, name: str) -> T.StructType:
@@ -149,12 +156,11 @@ class Warehouse:
         paths = self._tables.get((layer, name), _Table()).paths
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
-        if spread:
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < cores:
-                df = df.repartition(cores)
-        return df
+        return self._spread(self.spark.read.schema(schema).parquet(*paths), spread)
+
+    def _spread(self, df: DataFrame, wanted: bool) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        return df.repartition(cores) if wanted and df.rdd.getNumPartitions() < cores else df
 
     def replace(self, layer: str, name: str, df: DataFrame, covers: int | None = None) -> str:
         """Write ``df`` as the new whole content of a table.
@@ -176,13 +182,13 @@ class Warehouse:
         seqs = self._tables.get((layer, name), _Table()).seqs
         return seqs[-1] if seqs else 0
 
-    def read_since(self, layer: str, name: str, after: int) -> DataFrame:
-        """Rows of an append-only table added by commits after ``after``."""
+    def read_since(self, layer: str, name: str, after: int, spread: bool = False) -> DataFrame:
+        """Rows of an append-only table added by commits after ``after``; ``spread`` as in ``read``."""
         table = self._tables.get((layer, name), _Table())
         paths = [p for p, seq in zip(table.paths, table.seqs) if seq > after]
         if not paths:
             return self.spark.createDataFrame([], self.schema(layer, name))
-        return self.spark.read.schema(self.schema(layer, name)).parquet(*paths)
+        return self._spread(self.spark.read.schema(self.schema(layer, name)).parquet(*paths), spread)
 
     def append(self, layer: str, name: str, df: DataFrame) -> str:
         """Add the rows of ``df`` to an append-only table."""
