@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import archives, decontamination, embedding_links, language, line_templates, ngram_join, pieces, repeated_spans, token_counts
+from larder.llm import archives, decontamination, embedding_links, language, line_templates, ngram_join, pieces, repeated_spans, suffix_dedup, token_counts
 from larder.session import new_run_folder
 
 HELD_OUT = "coalesce(pmod(crc32(cast(cast(doc_id as string) as binary)), 3) = 1, false)"
@@ -87,3 +87,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove passages of 20 words and more that occurred earlier in the corpus; returns counts and a hash of what is left."""
     found = repeated_spans.drop_repeated_spans(spark.read.parquet(f"{source_dir}/documents.parquet"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every byte in a 200-byte string that the corpus holds elsewhere too; returns counts and a hash of the rest."""
+    found = suffix_dedup.drop_repeated_strings(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
