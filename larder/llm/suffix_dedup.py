@@ -103,18 +103,24 @@ def drop_repeated_strings(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["shard", "doc_id", "start", "part"])
 
     def match(shard: pd.DataFrame) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(shard["part"]), np.uint8)
-        sizes = shard["part"].str.len().to_numpy()
+        """Repeated runs of each part; equal parts are ranked once."""
+        codes, parts = pd.factorize(shard["part"])
+        copied = np.bincount(codes) > 1
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        sizes = np.array([len(part) for part in parts])
         ends = np.cumsum(sizes)
         whole = np.flatnonzero(np.arange(len(data)) + LENGTH <= np.repeat(ends, sizes))
-        starts = whole[repeated(prefix_ranks(data)[whole], whole)]
-        fresh = np.append(True, np.diff(starts) > 1) if len(starts) else np.zeros(0, bool)
-        owner = np.searchsorted(ends, starts, "right")
-        fresh[1:] |= owner[1:] != owner[:-1]
+        owner = np.searchsorted(ends, whole, "right")
+        picked = repeated(prefix_ranks(data)[whole], whole) | copied[owner]
+        starts, owner = whole[picked], owner[picked]
+        fresh = np.ones(len(starts), bool)
+        fresh[1:] = (np.diff(starts) > 1) | (owner[1:] != owner[:-1])
         heads = np.flatnonzero(fresh)
-        tails = np.append(heads[1:], len(starts)) - 1
-        shift = (shard["start"].to_numpy() - ends + sizes)[owner[heads]]
-        return pd.DataFrame({"doc_id": shard["doc_id"].to_numpy()[owner[heads]], "start": starts[heads] + shift, "stop": starts[tails] + LENGTH + shift})
+        tails = np.append(heads[1:], len(starts))[: len(heads)] - 1
+        begin = (ends - sizes)[owner[heads]]
+        runs = pd.DataFrame({"code": owner[heads], "first": starts[heads] - begin, "last": starts[tails] + LENGTH - begin})
+        found = shard[["doc_id", "start"]].assign(code=codes).merge(runs, on="code")
+        return pd.DataFrame({"doc_id": found["doc_id"], "start": found["start"] + found["first"], "stop": found["start"] + found["last"]})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
