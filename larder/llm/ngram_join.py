@@ -12,6 +12,8 @@ stretch, and the counts are summed per pair.
    classes of such an n-gram, each is compared with a few hubs, and the links found join
    them into components. Only classes that are still apart are compared directly, so a group
    of thousands of near copies never becomes all its pairs.
+4. A sketch of 512 parity bits per class bounds from below how far two sets differ, so most
+   pairs without a link are gone before any set is read again.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
@@ -33,6 +35,7 @@ BLOCK_BYTES = 24 << 20
 BLOCK_DOCUMENTS = 60_000
 HUBS = 4
 HUB_PASSES = 2
+SKETCH_LONGS = 8
 
 
 def distinct_ngrams(batch: pa.RecordBatch, n: int, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +58,44 @@ def distinct_ngrams(batch: pa.RecordBatch, n: int, alphabet: Alphabet) -> tuple[
     return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
 
+def parity_sketches(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """One row of parity bits per set; set d is ``hashes[cuts[d]:cuts[d + 1]]``.
+
+    Every value flips one bit, so two rows differ in no more bits than the sets in values.
+    """
+    mixed = mix(hashes.view(np.uint64))
+    place, bit = mixed % np.uint64(SKETCH_LONGS), np.uint64(1) << (mixed >> np.uint64(8)) % np.uint64(64)
+    filled = np.flatnonzero(np.diff(cuts))
+    rows = np.zeros((len(cuts) - 1, SKETCH_LONGS), np.uint64)
+    if len(filled):
+        for k in range(SKETCH_LONGS):
+            rows[filled, k] = np.bitwise_xor.reduceat(np.where(place == np.uint64(k), bit, np.uint64(0)), cuts[filled])
+    return rows.view(np.int64)
+
+
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash; with the hash range they still tell n-grams apart."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpack_hashes(packed: bytes, hash_range: int) -> np.ndarray:
+    """Hashes whose lower 16 bits are those of their range."""
+    full = np.empty((len(packed) // 6, 8), np.uint8)
+    full[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    full[:, :2] = np.array([hash_range % (1 << 16)], np.uint16).view(np.uint8)
+    return full.view(np.uint64).ravel()
+
+
+def pack_owners(owners: np.ndarray) -> bytes:
+    """Ascending numbers as steps, all lower bytes before all upper ones, which are mostly zero and compress well."""
+    return np.diff(owners, prepend=np.uint16(0)).view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def unpack_owners(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(2, -1).T).view(np.uint16).ravel()
+    return np.cumsum(steps, dtype=np.uint16)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], n: int, alphabet: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, set sizes and concatenated sets of consecutive documents."""
     ids, sizes, sets, held = [], [], [], 0
@@ -74,9 +115,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], n: int, alphabet: Alphabet) -> It
 def ngram_sets(documents: DataFrame, n: int, least_share: float, alphabet: Alphabet = SPACED_FOLDED) -> DataFrame:
     """Set size of every document, and the shared n-grams of those that may have a partner.
 
-    Returns (doc_id, n_ngrams, signature, shared). ``shared`` lists the n-grams found in
+    Returns (doc_id, n_ngrams, signature, sketch, shared). ``shared`` lists the n-grams found in
     several documents, rarest first, or is null if they are less than ``least_share`` of the
-    set. Equal sets have equal signatures. The n-grams are dealt out by hash in packed
+    set. Equal sets have equal signatures; ``sketch`` holds the parity bits of ``shared``. The n-grams are dealt out by hash in packed
     arrays, one row per block of documents and hash range; the answers return to the block.
     """
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,26 +143,27 @@ def ngram_sets(documents: DataFrame, n: int, least_share: float, alphabet: Alpha
                         pa.array(few, pa.int32()),
                         pa.array(np.full(len(few), part + k), pa.int64()),
                         pa.array([head[r] for r in few], pa.binary()),
-                        pa.array([hashes[cuts[r] : cuts[r + 1]].tobytes() for r in few], pa.binary()),
-                        pa.array([owner[cuts[r] : cuts[r + 1]].tobytes() for r in few], pa.binary()),
+                        pa.array([pack_hashes(hashes[cuts[r] : cuts[r + 1]]) for r in few], pa.binary()),
+                        pa.array([pack_owners(owner[cuts[r] : cuts[r + 1]]) for r in few], pa.binary()),
                     ],
                     names=["range", "block", "head", "hashes", "owners"],
                 )
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        """Keep the n-grams of a hash range that occur more than once, with their frequencies."""
-        sent = [np.frombuffer(x, np.uint64) for x in rows["hashes"]]
+        """Keep the n-grams of a hash range that occur more than once, with the logarithm of their frequency."""
+        hash_range = int(rows["range"].iloc[0])
+        sent = [unpack_hashes(x, hash_range) for x in rows["hashes"]]
         _, inverse, times = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
-        times = times[inverse].astype(np.uint32)
+        levels = np.minimum(8 * np.log2(times), 255).astype(np.uint8)[inverse]
         ends = np.cumsum([len(x) for x in sent])
         out = []
         for h, owners, end in zip(sent, rows["owners"], ends, strict=True):
-            t = times[end - len(h) : end]
-            keep = t > 1
-            out.append((h[keep].tobytes(), np.frombuffer(owners, np.uint16)[keep].tobytes(), t[keep].tobytes()))
-        found = pd.DataFrame(out, columns=["hashes", "owners", "times"])
-        found.insert(0, "head", rows["head"].to_numpy())
-        found.insert(0, "block", rows["block"].to_numpy())
+            level = levels[end - len(h) : end]
+            keep = level > 0
+            out.append((pack_hashes(h[keep]), pack_owners(unpack_owners(owners)[keep]), level[keep].tobytes()))
+        found = pd.DataFrame(out, columns=["hashes", "owners", "levels"])
+        for column in ("head", "block", "range"):
+            found.insert(0, column, rows[column].to_numpy())
         return found[(found["hashes"].str.len() > 0) | found["head"].notna()]
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
@@ -130,28 +172,41 @@ def ngram_sets(documents: DataFrame, n: int, least_share: float, alphabet: Alpha
         size = len(head) // 32
         ids, sizes = np.frombuffer(head, np.int64, size), np.frombuffer(head, np.int64, size, 8 * size)
         signature = np.frombuffer(head, np.int64, 2 * size, 16 * size).reshape(size, 2)
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.int64)
-        owners = np.frombuffer(b"".join(rows["owners"]), np.uint16)
-        times = np.frombuffer(b"".join(rows["times"]), np.uint32)
+        hashes = np.concatenate([unpack_hashes(x, r) for x, r in zip(rows["hashes"], rows["range"], strict=True)]).view(np.int64)
+        owners = np.concatenate([unpack_owners(x) for x in rows["owners"]])
+        levels = np.frombuffer(b"".join(rows["levels"]), np.uint8)
         found = np.bincount(owners, minlength=size)
         able = (found >= least_share * sizes) & (sizes > 0)
         keep = able[owners]
-        hashes, owners, times = hashes[keep], owners[keep], times[keep]
-        order = np.lexsort((hashes, times, owners))
+        hashes, owners, levels = hashes[keep], owners[keep], levels[keep]
+        order = np.lexsort((hashes, levels, owners))
         cuts = np.searchsorted(owners[order], np.arange(size + 1))
         hashes = hashes[order]
         shared = [hashes[cuts[d] : cuts[d + 1]] if able[d] else None for d in range(size)]
-        return pd.DataFrame({"doc_id": ids, "n_ngrams": sizes, "signature": list(signature), "shared": shared})
+        sketch = [row if known else None for row, known in zip(parity_sketches(hashes, cuts), able, strict=True)]
+        return pd.DataFrame({"doc_id": ids, "n_ngrams": sizes, "signature": list(signature), "sketch": sketch, "shared": shared})
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         deal, "range int, block long, head binary, hashes binary, owners binary"
     )
-    counted = rows.groupBy("range").applyInPandas(count, "block long, head binary, hashes binary, owners binary, times binary")
+    counted = rows.groupBy("range").applyInPandas(count, "range int, block long, head binary, hashes binary, owners binary, levels binary")
     return counted.groupBy("block").applyInPandas(
-        gather, "doc_id long, n_ngrams long, signature array<long>, shared array<long>"
+        gather, "doc_id long, n_ngrams long, signature array<long>, sketch array<long>, shared array<long>"
     )
 
 
+def _may_link(one: str, two: str, percent: int) -> Column:
+    """Whether two classes, structs of n_ngrams, n_shared and sketch, can still have a link.
+
+    N-grams found in one document alone and differing parity bits count as differences.
+    """
+    n, m = F.col(f"{one}.n_ngrams"), F.col(f"{two}.n_ngrams")
+    s, t = F.col(f"{one}.n_shared"), F.col(f"{two}.n_shared")
+    bits = sum((F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{two}.sketch")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
+    enough = F.lit(100 + percent) * F.least(n, m, s, t) >= F.lit(percent) * (n + m)
+    return enough & (F.lit(100 + percent) * (s + t - bits) >= F.lit(2 * percent) * (n + m))
+
+
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose overlaps, counted fragment by fragment, add up to a link."""
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("part").alias("x"), F.col("n_ngrams").alias("n"))
@@ -173,9 +228,10 @@ def near_duplicate_groups(
     """
     sets = ngram_sets(documents, n, percent / 100, alphabet).checkpoint()
     able = sets.where("shared is not null")
-    classes = able.groupBy("signature", "n_ngrams").agg(F.min("doc_id").alias("doc_id"))
-    members = able.join(classes, ["doc_id", "signature", "n_ngrams"]).dropDuplicates(["doc_id", "signature"])
-    members = members.repartition("doc_id").checkpoint()
+    members = (
+        able.groupBy("signature", "n_ngrams").agg(F.min_by(F.struct("doc_id", "sketch", "shared"), "doc_id").alias("first"))
+        .select("signature", "n_ngrams", "first.*").repartition("doc_id").checkpoint()
+    )
 
     parts = members.select(
         "doc_id", "n_ngrams",
@@ -184,9 +240,8 @@ def near_duplicate_groups(
     rare = F.expr(f"n_ngrams - cast(ceil(n_ngrams * {percent} / 100) as bigint) + 1 - (n_ngrams - size(shared))")
     keys = members.select("doc_id", "n_ngrams", F.size("shared").alias("n_shared"), F.posexplode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), rare).cast("int"))).alias("at", "gram"))
     # A link takes more of the smaller set than of the larger, so the smaller one needs only the rarest of these.
-    keys = keys.withColumn("small", F.expr(f"at - n_shared <= -ceil(n_ngrams * {2 * percent} / {100 + percent})")).drop("at")
-    # Only shared n-grams can overlap, so both sets need as many of them as a link of their sizes takes.
-    near = F.lit(100 + percent) * F.least("n", "m", "s", "t") >= F.lit(percent) * (F.col("n") + F.col("m"))
+    keys = keys.withColumn("small", F.expr(f"at - n_shared <= -ceil(n_ngrams * {2 * percent} / {100 + percent})")).drop("at", "n_ngrams", "n_shared")
+    about = members.select("doc_id", F.struct("n_ngrams", F.size("shared").alias("n_shared"), "sketch").alias("about"))
 
     links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     groups = links.select(F.col("a").alias("doc_id"), F.col("a").alias("component"))
@@ -196,24 +251,25 @@ def near_duplicate_groups(
         labelled = keys.join(groups, "doc_id")
         hubs = labelled.groupBy("gram").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            *(F.min(F.struct(F.xxhash64("doc_id", *draw, F.lit(j)), "doc_id", "component", "n_ngrams", "n_shared")).alias(f"h{j}") for j in range(HUBS)),
+            *(F.min(F.struct(F.xxhash64("doc_id", *draw, F.lit(j)), "doc_id", "component")).alias(f"h{j}") for j in range(HUBS)),
         ).where("low < high").select("gram", F.explode(F.array(*(f"h{j}" for j in range(HUBS)))).alias("hub"))
         pairs = (
             labelled.join(hubs, "gram").where(F.col("component") != F.col("hub.component"))
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"), F.col("n_ngrams").alias("n"), F.col("hub.n_ngrams").alias("m"), F.col("n_shared").alias("s"), F.col("hub.n_shared").alias("t"))
-            .where(near).select("a", "b").distinct()
+            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+            .join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(_may_link("x", "y", percent)).select("a", "b")
         )
         links = links.union(_linked(pairs, parts, percent)).checkpoint()
         groups = connected_components(links).withColumnRenamed("node", "doc_id").checkpoint()
 
     labelled = keys.join(groups, "doc_id")
     mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("gram"), "gram").select("gram", "doc_id", "component", "n_ngrams", "n_shared", "small").checkpoint()
-    one = apart.where("small").select("gram", F.col("doc_id").alias("a"), F.col("component").alias("c"), F.col("n_ngrams").alias("n"), F.col("n_shared").alias("s"))
-    two = apart.select("gram", F.col("doc_id").alias("b"), F.col("component").alias("d"), F.col("n_ngrams").alias("m"), F.col("n_shared").alias("t"))
-    pairs = one.join(two, "gram").where((F.struct("n", "a") < F.struct("m", "b")) & (F.col("c") != F.col("d")) & near).select("a", "b").distinct()
+    apart = labelled.join(mixed.select("gram"), "gram").select("gram", "doc_id", "component", "small").join(about, "doc_id").checkpoint()
+    one = apart.where("small").select("gram", F.col("doc_id").alias("a"), F.col("component").alias("c"), F.col("about").alias("x"))
+    two = apart.select("gram", F.col("doc_id").alias("b"), F.col("component").alias("d"), F.col("about").alias("y"))
+    smaller = F.struct("x.n_ngrams", "a") < F.struct("y.n_ngrams", "b")
+    pairs = one.join(two, "gram").where(smaller & (F.col("c") != F.col("d")) & _may_link("x", "y", percent)).select("a", "b").distinct()
     groups = connected_components(links.union(_linked(pairs, parts, percent))).withColumnRenamed("node", "doc_id")
 
-    named = classes.join(groups, "doc_id").select("signature", "n_ngrams", F.col("component").alias("component_id")).checkpoint()
+    named = members.select("doc_id", "signature", "n_ngrams").join(groups, "doc_id").select("signature", "n_ngrams", F.col("component").alias("component_id")).checkpoint()
     alone = sets.where("shared is null").select("doc_id", "n_ngrams", F.col("doc_id").alias("component_id"))
     return able.select("doc_id", "n_ngrams", "signature").join(named, ["signature", "n_ngrams"]).select("doc_id", "n_ngrams", "component_id").union(alone)
