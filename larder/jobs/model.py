@@ -228,14 +228,15 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bonus_payment_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed payment lines of every bonus transaction; malformed events are quarantined."""
+    """Typed payment lines of every bonus transaction; events that are no valid JSON are quarantined."""
     wh = open_warehouse(spark)
-    lines, rejected = model.split_events(read_source(spark, source_dir, "bonus_outbox"))
+    parsed = model.payment_events(read_source(spark, source_dir, "bonus_outbox"))
+    rejected = parsed.where("not p.valid_json")
     wh.quarantine(
         "bonus_payment_lines",
-        rejected.select(F.col("event_id").alias("record_key"), F.array("reason").alias("reasons"), F.col("event_value").alias("payload")),
+        rejected.select(F.col("event_id").alias("record_key"), F.array(F.lit("invalid_json")).alias("reasons"), F.col("event_value").alias("payload")),
     )
-    return lines
+    return model.valid_payment_lines(parsed)
 
 
 def courier_ids_across_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -444,6 +444,11 @@ def payment_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def valid_payment_lines(parsed: DataFrame) -> DataFrame:
+    """Payment lines of all transactions that are valid JSON; what a line lacks or has unreadable is null."""
+    return payment_lines(parsed.where("p.valid_json"))
+
+
 def line_rules() -> dict:
     return {
         "bonus_grant_nonnegative": F.col("bonus_grant") >= 0,
