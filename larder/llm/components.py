@@ -19,12 +19,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = nodes.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     before = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.*")
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
         edges = (
-            both.where("v >= u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(smallest.select("u", F.col("m").alias("v")))
-            .distinct()
+            both.join(smallest, "u").select(F.explode(F.array(F.greatest("u", "v"), "u")).alias("u"), F.col("m").alias("v")).distinct()
         )
         roots = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = (

@@ -243,8 +243,7 @@ def near_duplicate_groups(
     keys = keys.withColumn("small", F.expr(f"at - n_shared <= -ceil(n_ngrams * {2 * percent} / {100 + percent})")).drop("at", "n_ngrams", "n_shared")
     about = members.select("doc_id", F.struct("n_ngrams", F.size("shared").alias("n_shared"), "sketch").alias("about"))
 
-    links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    groups = links.select(F.col("a").alias("doc_id"), F.col("a").alias("component"))
+    groups = members.select("doc_id", F.col("doc_id").alias("component"))
     for turn in range(HUB_PASSES):
         # First a few hubs for a whole group, then others for each n-gram, which only classes still apart meet.
         draw = [F.col("gram"), F.lit(turn)] if turn else []
@@ -258,8 +257,8 @@ def near_duplicate_groups(
             .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
             .join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(_may_link("x", "y", percent)).select("a", "b")
         )
-        links = links.union(_linked(pairs, parts, percent)).checkpoint()
-        groups = connected_components(links).withColumnRenamed("node", "doc_id").checkpoint()
+        # The groups found so far are links to their smallest member, so earlier links need not be kept.
+        groups = connected_components(groups.toDF("a", "b").union(_linked(pairs, parts, percent))).toDF("doc_id", "component").checkpoint()
 
     labelled = keys.join(groups, "doc_id")
     mixed = labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -268,7 +267,7 @@ def near_duplicate_groups(
     two = apart.select("gram", F.col("doc_id").alias("b"), F.col("component").alias("d"), F.col("about").alias("y"))
     smaller = F.struct("x.n_ngrams", "a") < F.struct("y.n_ngrams", "b")
     pairs = one.join(two, "gram").where(smaller & (F.col("c") != F.col("d")) & _may_link("x", "y", percent)).select("a", "b").distinct()
-    groups = connected_components(links.union(_linked(pairs, parts, percent))).withColumnRenamed("node", "doc_id")
+    groups = connected_components(groups.toDF("a", "b").union(_linked(pairs, parts, percent))).toDF("doc_id", "component")
 
     named = members.select("doc_id", "signature", "n_ngrams").join(groups, "doc_id").select("signature", "n_ngrams", F.col("component").alias("component_id")).checkpoint()
     alone = sets.where("shared is null").select("doc_id", "n_ngrams", F.col("doc_id").alias("component_id"))
