@@ -9,8 +9,9 @@ the payload out of its framing.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -131,6 +132,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Read archives as (record_id, record_type, refers_to, digest, payload_length, payload), one row per page.
 
     ``path`` is read by Spark, so it may lie in any of its stores; one task holds one file.
+    A compressed file may hold any number of gzip members, usually one per record; one that ends
+    inside a member raises an error.
     Segments are put together again; a missing segment or a wrong total length raises an
     error, as does a payload that does not match its digest. A revisit has no payload of its own
     and returns null, with the length that its stored HTTP header states.
@@ -140,7 +143,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 data = content.as_buffer().to_pybytes()
-                data = zlib.decompressobj(31).decompress(data) if data[:2] == b"\x1f\x8b" else data
+                data = gzip.GzipFile(fileobj=io.BytesIO(data)).read() if data[:2] == b"\x1f\x8b" else data
                 rows, held = [], 0
                 for record in split_records(data):
                     rows.append(record)

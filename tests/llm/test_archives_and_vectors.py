@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
+import os
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +27,21 @@ def test_archives_return_what_was_written(spark):
     assert found["5"].payload == long_page and found["3"].payload == b""
 
 
+def test_archives_with_one_gzip_member_per_record_are_read_whole(spark):
+    pages = {f"urn:page:{n}": f"page {n}".encode() * 4000 * n for n in range(4)}
+    members = [gzip.compress(record + b"\r\n") for name, payload in pages.items() for record in archives._records(name, "u", payload, None)]
+    assert len(members) > len(pages)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "pages.warc.gz"), "wb") as out:
+        out.write(b"".join(members))
+    assert {r.record_id: bytes(r.payload) for r in archives.read_archives(spark, folder).collect()} == pages
+    cut = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(cut, "pages.warc.gz"), "wb") as out:
+        out.write(b"".join(members)[:-12])
+    with pytest.raises(Exception, match="end-of-stream"):
+        archives.read_archives(spark, cut).collect()
+
+
 def test_broken_chunks_are_refused():
     framed = archives.to_chunks(b"x" * 20_000)
     assert archives.from_chunks(framed) == b"x" * 20_000
