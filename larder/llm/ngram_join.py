@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from larder.llm.components import connected_components
 from larder.llm.words import SPACED_FOLDED, Alphabet, cut_words, mix, ngram_hashes, ngrams, slices, text_buffer
 
-#: Texts whose n-grams one exchange row group carries, in bytes, and its most documents.
+#: Texts whose n-grams one exchange row group carries, in bytes, and its most documents, which are numbered in 16 bits.
 BLOCK_BYTES = 24 << 20
 BLOCK_DOCUMENTS = 60_000
 HUBS = 4
@@ -99,13 +99,17 @@ def unpack_owners(packed: bytes) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch], n: int, alphabet: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, set sizes and concatenated sets of consecutive documents."""
     ids, sizes, sets, held = [], [], [], 0
-    for batch in slices(batches):
+    short = (part.slice(at, BLOCK_DOCUMENTS) for part in slices(batches) for at in range(0, part.num_rows, BLOCK_DOCUMENTS))
+    for batch in short:
+        if ids and sum(map(len, ids)) + batch.num_rows > BLOCK_DOCUMENTS:
+            yield np.concatenate(ids), np.concatenate(sizes), np.concatenate(sets)
+            ids, sizes, sets, held = [], [], [], 0
         hashes, counts = distinct_ngrams(batch, n, alphabet)
         ids.append(batch["doc_id"].to_numpy())
         sizes.append(counts)
         sets.append(hashes)
         held += batch["text"].nbytes
-        if held >= BLOCK_BYTES or sum(map(len, ids)) >= BLOCK_DOCUMENTS:
+        if held >= BLOCK_BYTES:
             yield np.concatenate(ids), np.concatenate(sizes), np.concatenate(sets)
             ids, sizes, sets, held = [], [], [], 0
     if ids:

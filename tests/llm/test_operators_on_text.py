@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,13 @@ def test_near_duplicate_groups_match_all_pairs(documents, texts):
     assert found == {key: (len(sets[key]), group[key]) for key in sets}
 
 
+def test_blocks_hold_no_more_documents_than_their_numbers_tell_apart():
+    sizes = [5_000, *[10_000] * 7, 140_000]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": ["a"] * n}) for n in sizes]
+    blocks = [len(ids) for ids, _, _ in ngram_join._blocks(iter(batches), 5, ngram_join.SPACED_FOLDED)]
+    assert sum(blocks) == sum(sizes) and max(blocks) <= 1 << 16
+
+
 def test_repeated_spans_match_a_scan_in_order(documents, texts):
     seen, expected = set(), {}
     for key in sorted(texts):
