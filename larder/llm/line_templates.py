@@ -3,9 +3,11 @@
 Lines are parsed like log messages, in a tree of fixed depth. Its levels are the number of
 tokens and the leading tokens, with tokens that hold a digit read as a variable field. The
 lines in one leaf are compared token by token: the token most of them have at a place is
-constant there, any other is a field. Lines that agree with enough of these constants share
-the leaf's template, others keep their own text as template. A template found in enough
-documents is boilerplate. Only its first document keeps the line.
+constant there, any other is a field. Lines whose words after the leading tokens agree with
+enough of these constants share the leaf's template, others keep their own text as template.
+A line with more fields than words, such as a row of figures, says something only by its
+fields. It stays out of the tree and is its own template, figures included. A template found
+in enough documents is boilerplate. Only its first document keeps the line.
 
 Everything here is built-in column functions, joins and aggregates.
 """
@@ -18,18 +20,27 @@ from pyspark.sql import functions as F
 LEADING_TOKENS = 3
 #: Documents a template must occur in to count as recurring.
 LEAST_DOCUMENTS = 3
-#: Share of its tokens that a line must have in common with its leaf's template.
+#: Share of its words after the leading tokens that a line must have in common with its leaf's template.
 LEAST_ALIKE = 0.7
 FIELD = "<*>"
+#: A token with a digit.
+NUMBERED = r"(?<![^ ])[^ \d]*+\d[^ ]*+"
+#: A token with a letter; fields have none.
+WORD = r"(?<![^ ])[^ \p{L}]*+\p{L}[^ ]*+"
 
 
 def line_templates(documents: DataFrame) -> DataFrame:
     """The template of every line that has a token: doc_id, place of the line from 0, template id."""
     lines = documents.select("doc_id", F.posexplode(F.split(F.col("text"), "\n")).alias("place", "line"))
-    masked = F.regexp_replace(F.trim(F.regexp_replace("line", r"[ \t\r\x0B\f]+", " ")), r"[^ ]*\d[^ ]*", FIELD)
-    lines = lines.select("doc_id", "place", masked.alias("line")).where("line <> ''")
+    # Runs of white space that are one blank already need no change, and few lines hold a digit.
+    blank = F.trim(F.regexp_replace("line", r"[\t\r\x0B\f][ \t\r\x0B\f]*| [ \t\r\x0B\f]+", " "))
+    lines = lines.where(F.col("line").rlike(r"[^ \t\r\x0B\f]")).select("doc_id", "place", blank.alias("line"))
+    masked = F.regexp_replace("line", NUMBERED, FIELD)
+    worded = F.when(F.col("line").rlike(r"\d"), F.regexp_count(masked, F.lit(WORD)) >= F.regexp_count("line", F.lit(NUMBERED))).otherwise(True)
+    lines = lines.select("doc_id", "place", "line", worded.alias("worded"))
+    lines = lines.select("doc_id", "place", "worded", F.when(F.col("worded") & F.col("line").rlike(r"\d"), masked).otherwise(F.col("line")).alias("line"))
     tokens = F.split("line", " ")
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))
+    leaf = F.when(F.col("worded"), F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))).otherwise(F.xxhash64("line"))
     parsed = lines.select("doc_id", "place", leaf.alias("leaf"), F.xxhash64("line").alias("own"), "line")
 
     # A line text is compared once, and only in leaves that hold several texts.
@@ -40,8 +51,9 @@ def line_templates(documents: DataFrame) -> DataFrame:
         .groupBy("leaf", "at").agg(F.max(F.struct("count", "token")).alias("most"))
         .groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", F.col("most.token").alias("token")))), lambda x: x["token"]).alias("constants"))
     )
-    alike = F.size(F.filter(F.zip_with("tokens", "constants", lambda x, y: x == y), lambda same: same))
-    varied = texts.join(common, "leaf").where(alike >= LEAST_ALIKE * F.size("tokens")).select("own", F.col("leaf").alias("shared")).checkpoint()
+    compared = F.slice(F.zip_with("tokens", "constants", lambda x, y: F.when(x.rlike(WORD), x == y)), LEADING_TOKENS + 1, F.size("tokens"))
+    words, alike = F.size(F.filter(compared, lambda same: same.isNotNull())), F.size(F.filter(compared, lambda same: same))
+    varied = texts.join(common, "leaf").where((words > 0) & (alike >= LEAST_ALIKE * words)).select("own", F.col("leaf").alias("shared")).checkpoint()
     return parsed.drop("line").join(varied, "own", "left").select("doc_id", "place", F.coalesce("shared", "own").alias("template"))
 
 

@@ -137,6 +137,13 @@ def test_lines_of_one_template_stay_only_in_their_first_document(spark):
     assert found[5] == (None, 0) and found[6] == ("", 0) and found[7] == (own[5], 0)
 
 
+def test_lines_that_only_look_alike_stay(spark):
+    ends = ["early.", "late.", "again."]
+    rows = [(n, f"{n} {n + 7} {n * 3}.5\n| {n}1 | {n}2 |\nWe went home {ends[n]}\n1 2 3") for n in range(3)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {n: text if n == 0 else text.removesuffix("\n1 2 3") for n, text in rows}
+
+
 def _pieces() -> pieces.Pieces:
     names = ["▁", "w", "1", "2", "3", "▁w", "12", "▁w1", "23"]
     texts = (*(bytes([b]) for b in range(256)), *(n.replace("▁", " ").encode() for n in names))
