@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.config import DEFAULT_PAGE_SIZE
+from larder.config import DEFAULT_PAGE_SIZE, START_ID
+from larder.operators.positions import with_positions
 
 
 class TableListing:
@@ -35,3 +36,29 @@ class TableListing:
         head = self.records.where(F.col(self.offset_col) > F.lit(after)).orderBy(self.offset_col).limit(limit)
         position = F.row_number().over(Window.orderBy(self.offset_col)) - 1
         return head.withColumn("page_no", (position / F.lit(self.page_size)).cast("int"))
+
+
+def listing_runs(records: DataFrame, starts: DataFrame, page_cap: int, offset_col: str = "api_offset") -> DataFrame:
+    """Add to each record the run_no, from 1, and the page_no within it, from 0, that read it.
+
+    ``starts`` holds in first_offset where the server begins a page; a page ends at the next
+    start, and pages without records do not exist. Each run reads the next ``page_cap`` pages
+    after the last offset of the run before, until one reads nothing. So runs are consecutive
+    stretches of pages, and all are numbered in one pass instead of one job per run.
+    """
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    read = records.where(F.col(offset_col) > START_ID).select(F.col(offset_col).alias("at"), F.struct("*").alias("record"))
+    marks = starts.where("first_offset is not null").select(F.col("first_offset").alias("at"), F.col("first_offset").alias("start")).distinct()
+    ordered = read.unionByName(marks, allowMissingColumns=True).repartitionByRange(partitions, "at").checkpoint()
+    ordered = ordered.withColumn("part", F.spark_partition_id())
+    # One row per partition: the last page start before it.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ordered.groupBy("part").agg(F.max("start").alias("last")).select("part", F.max("last").over(earlier).alias("carried"))
+    inside = F.max("start").over(Window.partitionBy("part").orderBy("at"))
+    paged = ordered.withColumn("start", inside).join(carried, "part").where("record is not null").select(
+        "record", F.coalesce("start", "carried", F.lit(START_ID)).alias("start")
+    )
+    pages = with_positions(paged.select("start").distinct(), ["start"])
+    return paged.join(pages, "start").select(
+        "record.*", (F.floor(F.col("position") / page_cap) + 1).cast("int").alias("run_no"), (F.col("position") % page_cap).cast("int").alias("page_no")
+    )
