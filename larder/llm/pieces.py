@@ -5,7 +5,10 @@ possible segmentations form a lattice: every substring of bounded length that eq
 is an edge. The lattice is relational. Substrings are exploded, joined to the piece table and
 grouped by word, and a fold over each word's edges finds the best path (Viterbi).
 
-Frequent words are encoded once, in that way, and sent to the tasks that encode whole texts.
+That holds for unigram models. A BPE model instead defines its ids by the order of its merges,
+which no sum of scores along a path reproduces, so its words are put together merge by merge.
+
+Frequent words are encoded once, in the way of the model, and sent to the tasks that encode whole texts.
 A word counts as frequent if it makes up one part in ``FREQUENT`` of all words or more, so
 there are never more than ``FREQUENT`` of them. The tasks find the best path of any rarer word
 by themselves under the same rules.
@@ -13,7 +16,7 @@ by themselves under the same rules.
 
 from __future__ import annotations
 
-import math
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -35,11 +38,15 @@ PENALTY = 10.0
 
 @dataclass(frozen=True)
 class Pieces:
-    """Scores and ids of the ordinary pieces, the id of byte 0, and the bytes that each id stands for."""
+    """Scores and ids of the ordinary pieces, the id of byte 0, and the bytes that each id stands for.
+
+    With ``merges``, the scores rank the merges of a BPE model.
+    """
 
     table: dict[str, tuple[float, int]]
     first_byte: int
     texts: tuple[bytes, ...]
+    merges: bool = False
 
     @property
     def longest(self) -> int:
@@ -53,8 +60,8 @@ class Pieces:
 def read_pieces(path: str) -> Pieces:
     """Read a SentencePiece model that has byte pieces.
 
-    A unigram model stores log probabilities. A BPE model stores merge ranks, from which Zipf's
-    law gives them. The mark may only begin a piece, for words are cut at blanks.
+    A unigram model stores log probabilities, a BPE model the ranks of its merges. The mark may
+    only begin a piece, for words are cut at blanks.
     """
     import sentencepiece
 
@@ -66,9 +73,7 @@ def read_pieces(path: str) -> Pieces:
     ordinary = [i for i in range(len(names)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     ordinary = [i for i in ordinary if MARK not in names[i][1:]]
     ranked = max(model.get_score(i) for i in ordinary) == 0 or min(model.get_score(i) for i in ordinary) < -1000
-    total = math.log(sum(1 / (r + 1) for r in range(len(names))))
-    score = lambda i: -math.log(1 - model.get_score(i)) - total if ranked else model.get_score(i)
-    table = {names[i]: (score(i), i) for i in ordinary}
+    table = {names[i]: (model.get_score(i), i) for i in ordinary}
     if MARK not in table:
         raise ValueError("the model has no piece for a blank")
     texts = [b""] * len(names)
@@ -76,7 +81,7 @@ def read_pieces(path: str) -> Pieces:
         texts[i] = name.replace(MARK, " ").encode()
     for value, i in enumerate(byte_ids):
         texts[i] = bytes([value])
-    return Pieces(table, byte_ids[0], tuple(texts))
+    return Pieces(table, byte_ids[0], tuple(texts), ranked)
 
 
 def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -132,6 +137,49 @@ def segment(word: str, pieces: Pieces, longest: int, byte_score: float) -> list[
     return ids[::-1]
 
 
+def merge(word: str, pieces: Pieces) -> list[int]:
+    """The ids of one marked word in a BPE model: the best-ranked neighbours are joined first, of equal ones the leftmost."""
+    table, parts = pieces.table, list(word)
+    before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+    heap: list[tuple[float, int, int, str]] = []
+
+    def offer(left: int, right: int) -> None:
+        if left >= 0 and right < len(parts) and (left == 0 or parts[left][0] != MARK) and (found := table.get(parts[left] + parts[right])):
+            heapq.heappush(heap, (-found[0], left, right, parts[left] + parts[right]))
+
+    for at in range(len(word) - 1):
+        offer(at, at + 1)
+    while heap:
+        _, left, right, joined = heapq.heappop(heap)
+        if not parts[left] or after[left] != right or parts[left] + parts[right] != joined:
+            continue
+        parts[left], parts[right], after[left] = joined, "", after[right]
+        if after[left] < len(parts):
+            before[after[left]] = left
+        offer(before[left], left)
+        offer(left, after[left])
+    ids: list[int] = []
+    for at, part in enumerate(parts):
+        # Only the first mark is a blank; a mark in the text itself is written as bytes.
+        if part in table and (at == 0 or part[0] != MARK):
+            ids.append(table[part][1])
+        elif part:
+            ids += [pieces.first_byte + b for b in part.encode()]
+    return ids
+
+
+def merge_words(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """The ids of each distinct, marked word in a BPE model: (word) to (word, ids)."""
+    shared = words.sparkSession.sparkContext.broadcast(pieces)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [merge(word, shared.value) for word in batch["word"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
+
+    return words.select("word").mapInArrow(scan, "word string, ids array<int>")
+
+
 def frequent_words(documents: DataFrame, parts: int = FREQUENT) -> DataFrame:
     """Marked words that make up at least one part in ``parts`` of all words, so at most ``parts`` of them."""
     words = documents.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
@@ -145,7 +193,7 @@ def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
     The column ids replaces one of that name. Null and empty texts have no ids.
     """
     context = documents.sparkSession.sparkContext
-    table = segment_words(frequent_words(documents), pieces).toArrow()
+    table = (merge_words if pieces.merges else segment_words)(frequent_words(documents), pieces).toArrow()
     known = {word[1:]: np.array(ids, np.int32).tobytes() for word, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)}
     shared = context.broadcast((known, pieces))
 
@@ -155,7 +203,8 @@ def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
 
         @lru_cache(maxsize=1 << 17)
         def rare(word: str) -> bytes:
-            return np.array(segment(MARK + word, pieces, longest, byte_score), np.int32).tobytes()
+            ids = merge(MARK + word, pieces) if pieces.merges else segment(MARK + word, pieces, longest, byte_score)
+            return np.array(ids, np.int32).tobytes()
 
         for batch in slices(batches):
             found = [b"".join([known.get(w) or rare(w) for w in text.split(" ")]) if text else b"" for text in batch["text"].to_pylist()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tempfile
 
 import pyarrow as pa
 import pytest
@@ -160,3 +161,21 @@ def test_the_lattice_finds_the_same_path_as_the_tasks(spark):
     words = ["▁" + w for w in ("w123", "", "w", "é1", "a▁w", "123123", "w12w12")]
     found = pieces.segment_words(spark.createDataFrame([(w,) for w in words], "word string"), known).collect()
     assert {r.word: r.ids for r in found} == {w: pieces.segment(w, known, known.longest, known.byte_score) for w in words}
+
+
+def test_a_bpe_model_gives_the_ids_of_its_own_encoder(spark):
+    import sentencepiece
+
+    syllables = ["the", "ed", "er", "on", "tion", "d", "re", "h", "an"]
+    lines = [" ".join("".join(RANDOM.choices(syllables, k=RANDOM.randint(1, 4))) for _ in range(12)) for _ in range(300)]
+    prefix = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bpe"
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_prefix=prefix, model_type="bpe", vocab_size=400, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
+    )
+    model, known = sentencepiece.SentencePieceProcessor(model_file=prefix + ".model"), pieces.read_pieces(prefix + ".model")
+    texts = dict(enumerate([*lines, "théd  the", "the" * 50]))
+    encoded = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), known)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {n: model.encode(text) for n, text in texts.items()}
+    marked = spark.createDataFrame([(0, "a▁the ▁ the▁")], "doc_id long, text string")
+    assert pieces.decode(pieces.encode(marked, known), known).first().decoded == "a▁the ▁ the▁"
