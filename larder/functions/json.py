@@ -55,7 +55,7 @@ PAYMENT_FIELDS = ("product_id", "quantity", "price", "bonus_payment", "bonus_gra
 _ENVELOPE = T.StructType(
     [T.StructField("order_id", T.StringType()), T.StructField("product_payments", T.StringType())]
 )
-_LINES = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FIELDS]))
+_LINE = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FIELDS])
 _INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 
@@ -71,6 +71,17 @@ def _evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def _payment_lines(text: Column, elements: Column) -> Column:
+    """The payment lines of a JSON array, one per element; an element that is no object gives a null line.
+
+    One such element makes ``from_json`` give up the whole array, so only then is each read by itself.
+    """
+    texts = F.from_json(text, T.ArrayType(T.StringType()))
+    is_object = lambda element: F.schema_of_variant(element).startswith("OBJECT")
+    one_by_one = F.zip_with(texts, elements, lambda part, element: F.when(is_object(element), F.from_json(part, _LINE)))
+    return F.coalesce(F.from_json(text, T.ArrayType(_LINE)), one_by_one)
+
+
 def parse_bonus_transaction(df: DataFrame, value_col: str = "event_value", into: str = "p") -> DataFrame:
     """Parse a bonus transaction payload once into struct column ``into``.
 
@@ -80,9 +91,10 @@ def parse_bonus_transaction(df: DataFrame, value_col: str = "event_value", into:
     text = F.col(value_col)
     step = _evaluate_once(df, _env=F.from_json(text, _ENVELOPE), _valid=F.try_parse_json(text).isNotNull())
     # A quoted string may hold brackets too, so the JSON type decides.
-    is_array = F.try_variant_get(F.try_parse_json(text), "$.product_payments", "array<variant>").isNotNull()
+    elements = F.try_variant_get(F.try_parse_json(text), "$.product_payments", "array<variant>")
+    is_array = elements.isNotNull()
     step = _evaluate_once(
-        step, _is_array=is_array, _lines=F.when(is_array, F.from_json(F.col("_env.product_payments"), _LINES))
+        step, _is_array=is_array, _lines=F.when(is_array, _payment_lines(F.col("_env.product_payments"), elements))
     )
     return step.withColumn(
         into,

@@ -16,7 +16,7 @@ from larder.operators.merge import latest_per_key, scd2_merge, upsert
 from larder.operators.positions import with_positions
 from larder.operators.quality import failed_rules, null_columns
 from larder.plans.marts import mean_rating
-from larder.plans.model import rejection_reason
+from larder.plans.model import parse_events, rejection_reason, valid_payment_lines
 
 T0 = dt.datetime(2022, 3, 1)
 
@@ -112,6 +112,17 @@ def test_bonus_payload_parsing_and_rejections(spark):
     assert quantity == 2
 
 
+def test_payment_element_that_is_no_object_rejects_its_event_and_keeps_the_other_lines(spark):
+    line = '{"product_id": "a", "quantity": 2, "price": 1.5, "bonus_payment": 0, "bonus_grant": 0}'
+    quoted = json.dumps(line)
+    odd = ["1", '"text"', "null", f"[{line}]", quoted, "true"]
+    rows = [(n, "bonus_transaction", T0, f'{{"order_id": "o", "product_payments": [{e}, {line}]}}') for n, e in enumerate(odd)]
+    events = parse_events(spark.createDataFrame(rows, "id long, event_type string, event_ts timestamp_ntz, event_value string"))
+    assert {r.event_id: r.reason for r in events.collect()} == {n: "bad_line" for n in range(len(odd))}
+    lines = sorted((r.event_id, r.line_pos, r.product_id, r.quantity) for r in valid_payment_lines(events).collect())
+    assert lines == [row for n in range(len(odd)) for row in ((n, 0, None, None), (n, 1, "a", 2))]
+
+
 def test_tiers_at_the_boundaries(spark):
     means = [("3.99", 399, 100), ("4", 4, 1), ("4.49", 449, 100), ("4.5", 9, 2), ("4.89996", 489996, 100000),
              ("4.9", 49, 10), ("none", None, 0)]
