@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import archives, decontamination, embedding_links, language, line_templates, ngram_join, pieces, repeated_spans, suffix_dedup, token_counts
+from larder.llm import archives, centroids, decontamination, embedding_links, infilling, language, line_templates, ngram_join, pieces, repeated_spans, suffix_dedup, token_counts, toxicity
 from larder.session import new_run_folder
 
 HELD_OUT = "coalesce(pmod(crc32(cast(cast(doc_id as string) as binary)), 3) = 1, false)"
@@ -15,7 +15,8 @@ HELD_OUT = "coalesce(pmod(crc32(cast(cast(doc_id as string) as binary)), 3) = 1,
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every document its group of near copies: five-word shingles, Jaccard similarity of 0.75 or more."""
-    return ngram_join.near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    found = ngram_join.near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,3 +94,31 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove every byte in a 200-byte string that the corpus holds elsewhere too; returns counts and a hash of the rest."""
     found = suffix_dedup.drop_repeated_strings(spark.read.parquet(f"{source_dir}/documents.parquet"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document's toxicity after undoing disguised spellings; labels of held-out documents are never read."""
+    held_out = "coalesce(pmod(crc32(cast(cast(doc_id as string) as binary)), 5) = 0, false)"
+    documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(f"not {held_out}").select("doc_id", "toxic")
+    found = toxicity.score(documents, toxicity.fit(documents, documents.join(labels, "doc_id")))
+    return found.select("doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "restored_words")
+
+
+def infilling_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make a fill-in-the-middle example of every document; returns cuts and hashes of the example and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids; inertia is the sum of squared distances, of a cluster and in all."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet")).checkpoint()
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"), F.first("centroid").alias("centroid"))
+    inertia = inertia.join(found.agg(F.sum("distance").alias("inertia"))).select(
+        "cluster", "cluster_inertia", "inertia", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    )
+    return found.drop("centroid").join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
