@@ -24,6 +24,9 @@ COURIER_PAGE_CAP = 5
 DELIVERY_PAGE_CAP = 50
 DEFAULT_PAGE_SIZE = 1_000
 
+# Large dimensions are stored in so many buckets by the hash of their key, unless the table has others already.
+TABLE_BUCKETS = 16
+
 # Workflow keys under which each loader saves its cursor.
 WF_STG_BONUS_USERS = "users_origin_to_stg_workflow"
 WF_STG_BONUS_RANKS = "ranks_origin_to_stg_workflow"

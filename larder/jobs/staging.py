@@ -63,6 +63,16 @@ def stage_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staged(spark, source_dir, "api_deliveries", "deliverysystem_deliveries").drop("api_offset")
 
 
+def api_listing_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read both API listings to their end, with the pages that the server cuts, and tell which run and page read each record."""
+    wh = open_warehouse(spark)
+    starts = spark.read.parquet(f"{source_dir}/api_pages.parquet")
+    for listing, key, cap in (("couriers", "_id", C.COURIER_PAGE_CAP), ("deliveries", "delivery_id", C.DELIVERY_PAGE_CAP)):
+        records = read_source(spark, source_dir, f"api_{listing}")
+        staging.log_listing(wh, records, starts.where(F.col("listing") == listing), listing, key, cap)
+    return wh.read("stg", "api_listing_log")
+
+
 _CURSOR_REPORT = T.StructType(
     [
         T.StructField("workflow_key", T.StringType()),
@@ -228,6 +238,19 @@ def outbox_batch_high_water_marks(spark: SparkSession, source_dir: str, size: in
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)
+API_LISTING_CATCH_UP_SQL = """
+WITH records AS (
+  SELECT 'couriers' AS listing, api_offset, _id AS record_id, 5 AS cap FROM api_couriers
+  UNION ALL SELECT 'deliveries', api_offset, delivery_id, 50 FROM api_deliveries
+), paged AS (
+  SELECT r.*, dense_rank() OVER (PARTITION BY r.listing ORDER BY coalesce(p.first_offset, -1)) - 1 AS page
+  FROM records r ASOF LEFT JOIN (SELECT DISTINCT listing, first_offset FROM api_pages) p
+  ON r.listing = p.listing AND r.api_offset >= p.first_offset
+  WHERE r.api_offset >= 0
+)
+SELECT listing, api_offset, record_id, CAST(page // cap + 1 AS INTEGER) AS run_no, CAST(page % cap AS INTEGER) AS page_no
+FROM paged
+"""
 DELIVERY_OFFSET_RUNS_SQL = """
 WITH runs AS (
     SELECT CAST((row_number() OVER (ORDER BY api_offset) - 1) // 50000 + 1 AS INTEGER) AS run_no, api_offset

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from larder.config import OPEN_END
 
 
+#: More partitions than any one write has.
+MOST_PARTITIONS = 1 << 17
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that sorts last by ``order``.
 
@@ -41,10 +45,14 @@ def assign_ids(df: DataFrame, start_after: int, id_col: str = "id") -> DataFrame
     """Give each row a new surrogate id above ``start_after``.
 
     Ids are distinct, positive and greater than every id given before; they are not dense.
-    They come from the partition index and the row position, so the frame must be written
-    right away and the written ids read back, never recomputed.
+    Partitions take turns, so a write uses up ``MOST_PARTITIONS`` ids per row of its largest
+    partition. Ids depend on the partitioning, so the frame must be written right away and
+    the written ids read back, never recomputed.
     """
-    return df.withColumn(id_col, F.lit(start_after + 1) + F.monotonically_increasing_id())
+    made = F.monotonically_increasing_id()
+    partition, row = F.shiftright(made, 33), made.bitwiseAND(F.lit((1 << 33) - 1))
+    turn = F.when(partition < MOST_PARTITIONS, partition).otherwise(F.raise_error(F.lit("too many partitions to number their rows")))
+    return df.withColumn(id_col, F.lit(start_after + 1) + row * F.lit(MOST_PARTITIONS) + turn)
 
 
 def upsert(
@@ -53,12 +61,14 @@ def upsert(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
     id_col: str | None = None,
+    start_after: int | None = None,
 ) -> DataFrame:
     """Insert new keys and overwrite existing ones; the last row applied wins.
 
     ``batch`` is first reduced to one row per key by ``order``. When ``order`` is given, a
     batch row older than the stored row (by the same columns) does not replace it. With
-    ``id_col``, an existing key keeps its surrogate id and a new key gets a fresh one.
+    ``id_col``, an existing key keeps its surrogate id and a new key gets one above
+    ``start_after``, by default the target's largest.
     """
     keys = list(keys)
     columns = target.columns
@@ -75,7 +85,7 @@ def upsert(
         batch = batch.drop(id_col) if id_col in batch.columns else batch
         ids = target.select(*keys, id_col)
         matched = batch.join(ids, keys, "left")
-        start = max_value(target, id_col)
+        start = max_value(target, id_col) if start_after is None else start_after
         known = matched.where(F.col(id_col).isNotNull())
         fresh = assign_ids(matched.where(F.col(id_col).isNull()).drop(id_col), start, id_col)
         batch = known.unionByName(fresh)
@@ -97,14 +107,15 @@ def scd2_merge(
     in ``active_from`` order after the key's open row. With ``tracked``, a version opens a new
     row only if a tracked column differs from the previous version (change detection);
     without it every version opens one. The previous open row closes at the next kept
-    version's ``active_from``. Closed history is passed through untouched.
+    version's ``active_from``. Closed history is neither read into the result nor changed.
 
-    Returns ``(next_target, out_of_order)``: versions not after the key's open row that are
-    not already stored are returned for quarantine; exact replays are dropped.
+    Returns ``(current, out_of_order)``. ``current`` holds all rows that were open and all new
+    ones, with those that this merge closes; the target's closed rows are not part of it.
+    Versions not after the key's open row that are not already stored are returned for
+    quarantine; exact replays are dropped.
     """
     cols = target.columns
     open_rows = target.where(F.col("active_to") == F.lit(OPEN_END))
-    closed_rows = target.where(F.col("active_to") != F.lit(OPEN_END))
 
     versions = versions.dropDuplicates([key, "active_from"])
     open_from = open_rows.select(key, F.col("active_from").alias("_open_from"))
@@ -134,8 +145,7 @@ def scd2_merge(
     start = max_value(target, id_col)
     stored = chained.where("_stored")
     added = assign_ids(chained.where(~F.col("_stored")).drop(id_col), start, id_col)
-    merged = closed_rows.select(*cols).unionByName(stored.select(*cols)).unionByName(added.select(*cols))
-    return merged, stale
+    return stored.select(*cols).unionByName(added.select(*cols)), stale
 
 
 def same_columns(left: Sequence[str], right: Sequence[str]) -> Column:

@@ -47,6 +47,25 @@ def missing_parents(child: DataFrame, child_col: str, parent: DataFrame, parent_
     )
 
 
+class BatchRejected(ValueError):
+    """A load was refused whole because of the rows in ``examples`` (key and reasons of up to five)."""
+
+    def __init__(self, table: str, examples: list):
+        self.table, self.examples = table, [(row["record_key"], list(row["reasons"])) for row in examples]
+        super().__init__(f"{table}: load rejected because of rows such as {self.examples}")
+
+
+def set_aside(wh, table: str, rejected: DataFrame, on_error: str = "quarantine") -> None:
+    """Send rejected rows (``record_key``, ``reasons``, ``payload``) to the quarantine or, with
+    ``on_error="fail"``, raise :class:`BatchRejected` if there is any."""
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    if on_error == "quarantine":
+        wh.quarantine(table, rejected)
+    elif examples := rejected.select(F.col("record_key").cast("string").alias("record_key"), "reasons").limit(5).collect():
+        raise BatchRejected(table, examples)
+
+
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     """Raise if ``keys`` repeat in ``df``; used before a table replaces its previous version."""
     dup = duplicate_keys(df, keys).limit(1).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larder import config as C
 from larder.functions.money import dec, round_money
 from larder.functions.tiers import courier_order_sum
-from larder.operators.quality import assert_unique, failed_rules, null_columns
+from larder.operators.quality import assert_unique, set_aside, failed_rules, null_columns
 from larder.schemas import COURIER_PAYMENTS_REPORT, SETTLEMENT_REPORT
 from larder.warehouse.store import Warehouse
 
@@ -100,21 +100,26 @@ def settlement_checked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("failed_rules", failed_rules(settlement_rules()))
 
 
-def refresh_settlement_report(wh: Warehouse) -> DataFrame:
-    """Recompute the settlement report, quarantine failing rows, check, then replace it."""
+def refresh_settlement_report(wh: Warehouse, on_error: str = "quarantine") -> DataFrame:
+    """Recompute the settlement report, quarantine failing rows, check, then replace it.
+
+    With ``on_error="fail"``, any failing row leaves the report as it was and raises.
+    """
     # Computed once: the check, the quarantine and the replacement read the same rows.
     checked = settlement_checked(settlement_rows(wh)).persist()
     try:
         accepted = checked.where(F.size("failed_rules") == 0).select(*SETTLEMENT_REPORT.names)
         rejected = checked.where(F.size("failed_rules") > 0)
         assert_unique(accepted, ["settlement_date", "restaurant_id"], "dm_settlement_report")
-        wh.quarantine(
+        set_aside(
+            wh,
             "dm_settlement_report",
             rejected.select(
                 F.concat_ws("|", "restaurant_id", F.col("settlement_date").cast("string")).alias("record_key"),
                 F.col("failed_rules").alias("reasons"),
                 F.to_json(F.struct(*SETTLEMENT_REPORT.names)).alias("payload"),
             ),
+            on_error,
         )
         wh.replace("cdm", "dm_settlement_report", accepted)
     finally:
@@ -206,13 +211,17 @@ def courier_payment_rows(wh: Warehouse) -> DataFrame:
     )
 
 
-def refresh_courier_payments_report(wh: Warehouse) -> DataFrame:
-    """Recompute the courier report, quarantine rows holding a null, check, then replace it."""
+def refresh_courier_payments_report(wh: Warehouse, on_error: str = "quarantine") -> DataFrame:
+    """Recompute the courier report, quarantine rows holding a null, check, then replace it.
+
+    With ``on_error="fail"``, any such row leaves the report as it was and raises.
+    """
     rows = courier_payment_rows(wh).withColumn("null_columns", null_columns(COURIER_PAYMENTS_REPORT.names)).persist()
     accepted = rows.where(F.size("null_columns") == 0).select(*COURIER_PAYMENTS_REPORT.names)
     rejected = rows.where(F.size("null_columns") > 0)
     assert_unique(accepted, ["settlement_year", "settlement_month", "courier_id"], "dm_courier_payments_report")
-    wh.quarantine(
+    set_aside(
+        wh,
         "dm_courier_payments_report",
         rejected.select(
             F.concat_ws(
@@ -221,6 +230,7 @@ def refresh_courier_payments_report(wh: Warehouse) -> DataFrame:
             F.col("null_columns").alias("reasons"),
             F.to_json(F.struct(*COURIER_PAYMENTS_REPORT.names)).alias("payload"),
         ),
+        on_error,
     )
     wh.replace("cdm", "dm_courier_payments_report", accepted)
     rows.unpersist()

@@ -2,13 +2,19 @@
 
 Each loader reads the staged rows after its own cursor, turns them into typed rows, looks up
 surrogate ids, routes rule-breaking rows to a quarantine and rows whose lookup misses to a
-retry set, merges the rest into its table and saves its cursor last. Rows held for retry
-are read again on every later run, so a fact arriving before its order is loaded once, when
-the order arrives.
+retry set, merges the rest into its table and moves its cursor. All of it is published in one
+commit. Rows held for retry are read again on every later run, so a fact arriving before its
+order is loaded once, when the order arrives.
+
+With ``on_error="fail"``, a loader that finds a rule-breaking row raises
+:class:`~larder.operators.quality.BatchRejected` instead, and its table, cursor, retry set and
+quarantine stay as they were.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +24,7 @@ from larder.functions.json import parse_bonus_transaction, number_value, quantit
 from larder.functions.money import to_money
 from larder.functions.time import calendar_parts, cut_to_second
 from larder.operators.merge import assign_ids, latest_per_key, max_value, scd2_merge, upsert
-from larder.operators.quality import failed_rules, null_columns, split_by_reasons
+from larder.operators.quality import failed_rules, null_columns, set_aside, split_by_reasons
 from larder.plans.staging import RunReport, _id_cursor, current_documents
 from larder.warehouse.store import Cursor, Warehouse
 
@@ -95,11 +101,40 @@ def _save_pair_cursor(wh: Warehouse, workflow: str, delta: DataFrame, log: str)
     return RunReport(int(stats["rows"]), cursor)
 
 
-def _quarantine(wh: Warehouse, source: str, rejected: DataFrame, key: str, payload: str) -> None:
-    wh.quarantine(
-        source,
-        rejected.select(F.col(key).alias("record_key"), "reasons", F.col(payload).alias("payload")),
-    )
+def one_commit(load):
+    """Make a loader publish its tables and its cursor together, or nothing."""
+
+    @wraps(load)
+    def run(wh: Warehouse, *args, **options) -> RunReport:
+        with wh.one_commit():
+            return load(wh, *args, **options)
+
+    return run
+
+
+def _set_aside(wh: Warehouse, table: str, rejected: DataFrame, key: str, payload: str, on_error: str) -> None:
+    rows = rejected.select(F.col(key).alias("record_key"), "reasons", F.col(payload).alias("payload"))
+    set_aside(wh, table, rows, on_error)
+
+
+def upsert_buckets(wh: Warehouse, table: str, batch: DataFrame, key: str, order: list[str] | None = None) -> None:
+    """Upsert ``batch`` on ``key`` into a dimension stored by the hash of its key; only the
+    buckets that the batch's keys fall in are read and written again."""
+    stored = wh.parts("dds", table)
+    buckets = int(stored[0].split("-of-")[1]) if stored else C.TABLE_BUCKETS
+    part = F.format_string("%d-of-%d", F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(buckets))
+    touched = sorted(row["part"] for row in batch.select(part.alias("part")).distinct().collect())
+    if touched:
+        last = max_value(wh.read("dds", table), "id")
+        merged = upsert(wh.read("dds", table, parts=touched), batch, [key], order=order, id_col="id", start_after=last)
+        wh.replace_parts("dds", table, merged.withColumn("part", part), touched)
+
+
+def write_versions(wh: Warehouse, table: str, current: DataFrame) -> None:
+    """Store a versioned dimension's open rows anew and add the rows that were closed; earlier history is never rewritten."""
+    current = current.checkpoint()  # new ids must be the same in both writes
+    wh.replace("dds", table, current.where(F.col("active_to") == F.lit(C.OPEN_END)), part="open")
+    wh.append("dds", table, current.where(F.col("active_to") != F.lit(C.OPEN_END)), part="closed")
 
 
 def open_versions(dim: DataFrame) -> DataFrame:
@@ -121,14 +156,14 @@ def typed_users(versions: DataFrame) -> DataFrame:
     )
 
 
-def load_dm_users(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_users(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Upsert changed users on ``user_id``; a user with a null name or login is quarantined."""
     delta = _doc_delta(wh, "ordersystem_users_versions", C.WF_DDS_USERS)
     changed = current_documents(wh, "ordersystem_users").join(delta.select("object_id"), "object_id", "left_semi")
     good, bad = split_by_reasons(typed_users(changed), null_columns(["user_name", "user_login"]))
-    dim = wh.read("dds", "dm_users")
-    wh.replace("dds", "dm_users", upsert(dim, good.drop("object_value", "update_ts"), ["user_id"], id_col="id"))
-    _quarantine(wh, "dm_users", bad, "user_id", "object_value")
+    _set_aside(wh, "dm_users", bad, "user_id", "object_value", on_error)
+    upsert_buckets(wh, "dm_users", good.drop("object_value", "update_ts"), "user_id")
     return _save_pair_cursor(wh, C.WF_DDS_USERS, delta, "ordersystem_users_versions")
 
 
@@ -145,25 +180,26 @@ def restaurant_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def load_dm_restaurants(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_restaurants(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Open a new restaurant version only when its name changes; close the previous one."""
     delta = _doc_delta(wh, "ordersystem_restaurants_versions", C.WF_DDS_RESTAURANTS)
     good, bad = split_by_reasons(restaurant_versions(delta), null_columns(["restaurant_name"]))
-    merged, stale = scd2_merge(
+    current, stale = scd2_merge(
         wh.read("dds", "dm_restaurants"),
         good.drop("object_value"),
         key="restaurant_id",
         values=["restaurant_name"],
         tracked=["restaurant_name"],
     )
-    wh.replace("dds", "dm_restaurants", merged)
     rejected = bad.unionByName(
         stale.withColumn("object_value", F.lit(None).cast("string")).withColumn(
             "reasons", F.array(F.lit("older_than_open_version"))
         ),
         allowMissingColumns=True,
     )
-    _quarantine(wh, "dm_restaurants", rejected, "restaurant_id", "object_value")
+    _set_aside(wh, "dm_restaurants", rejected, "restaurant_id", "object_value", on_error)
+    write_versions(wh, "dm_restaurants", current)
     return _save_pair_cursor(wh, C.WF_DDS_RESTAURANTS, delta, "ordersystem_restaurants_versions")
 
 
@@ -187,21 +223,23 @@ def timestamp_rows(times: DataFrame) -> DataFrame:
     return times.select("ts", *[c.alias(name) for name, c in parts.items()])
 
 
-def load_dm_timestamps(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_timestamps(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Add one time row per new terminal-status second; years outside 2022-2499 are quarantined."""
     delta = _doc_delta(wh, "ordersystem_orders_versions", C.WF_DDS_TIMESTAMPS)
     rows = timestamp_rows(terminal_times(delta))
     good, bad = split_by_reasons(rows, failed_rules({"year_2022_to_2499": F.col("year").between(2022, 2499)}))
+    _set_aside(wh, "dm_timestamps", bad.withColumn("payload", F.col("ts").cast("string")), "ts", "payload", on_error)
     dim = wh.read("dds", "dm_timestamps")
     new = good.join(dim.select("ts"), "ts", "left_anti")
     wh.append("dds", "dm_timestamps", assign_ids(new, max_value(dim, "id")))
-    _quarantine(wh, "dm_timestamps", bad.withColumn("payload", F.col("ts").cast("string")), "ts", "payload")
     return _save_pair_cursor(wh, C.WF_DDS_TIMESTAMPS, delta, "ordersystem_orders_versions")
 
 
 # ------------------------------------------------------------------ couriers
 
-def load_dm_couriers(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_couriers(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Upsert staged couriers on ``origin_id``; a null name is quarantined."""
     saved = wh.cursor("dds", C.WF_DDS_COURIERS)
     staged = wh.read("stg", "deliverysystem_couriers", spread=True)
@@ -210,9 +248,9 @@ def load_dm_couriers(wh: Warehouse) -> RunReport:
     doc = parse_doc("object_value", COURIER_DOC)
     typed = staged.select(F.col("object_id").alias("origin_id"), doc["name"].alias("name"), "updated_at", "object_value")
     good, bad = split_by_reasons(typed, null_columns(["name"]))
+    _set_aside(wh, "dm_couriers", bad, "origin_id", "object_value", on_error)
     dim = wh.read("dds", "dm_couriers")
     wh.replace("dds", "dm_couriers", upsert(dim, good.select("origin_id", "name"), ["origin_id"], id_col="id"))
-    _quarantine(wh, "dm_couriers", bad, "origin_id", "object_value")
     stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("last")).first()
     if not stats["rows"]:
         return RunReport(0, saved)
@@ -243,35 +281,40 @@ def menu_items(restaurant_versions_df: DataFrame) -> DataFrame:
     )
 
 
-def load_dm_products(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_products(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Re-version every item listed by each restaurant update; items dropped from a menu stay open.
 
     Items with a null or negative price are quarantined and the earlier row stays open.
-    ``restaurant_id`` is the surrogate of the restaurant's version open at load time.
+    ``restaurant_id`` is the surrogate of the restaurant's version open at load time. Menus of
+    restaurants that are not loaded are held and tried again on every later run.
     """
     delta = _doc_delta(wh, "ordersystem_restaurants_versions", C.WF_DDS_PRODUCTS)
-    items = menu_items(delta)
+    restaurants = open_versions(wh.read("dds", "dm_restaurants")).select(
+        F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id")
+    )
+    menus = delta.unionByName(wh.read("dds", "held_menus"))
+    loaded = F.col("object_id") == F.col("restaurant_key")
+    items = menu_items(menus.join(restaurants, loaded, "left_semi"))
     good, bad = split_by_reasons(
         items,
         failed_rules({"price_present": F.col("product_price").isNotNull(), "price_nonnegative": F.col("product_price") >= 0}),
     )
-    restaurants = open_versions(wh.read("dds", "dm_restaurants")).select(
-        F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id")
+    rejected = bad.select(
+        "product_id", "reasons", F.to_json(F.struct("restaurant_key", "active_from", "product_name", "price_text")).alias("payload")
     )
-    versions = good.join(restaurants, "restaurant_key", "left").select(
+    _set_aside(wh, "dm_products", rejected, "product_id", "payload", on_error)
+    versions = good.join(restaurants, "restaurant_key").select(
         "product_id", "active_from", "product_name", "product_price", "restaurant_id"
     )
-    merged, stale = scd2_merge(
+    current, _ = scd2_merge(
         wh.read("dds", "dm_products"),
         versions,
         key="product_id",
         values=["product_name", "product_price", "restaurant_id"],
     )
-    wh.replace("dds", "dm_products", merged)
-    rejected = bad.select(
-        "product_id", "reasons", F.to_json(F.struct("restaurant_key", "active_from", "product_name", "price_text")).alias("payload")
-    )
-    _quarantine(wh, "dm_products", rejected, "product_id", "payload")
+    write_versions(wh, "dm_products", current)
+    wh.replace("dds", "held_menus", menus.join(restaurants, loaded, "left_anti"))
     return _save_pair_cursor(wh, C.WF_DDS_PRODUCTS, delta, "ordersystem_restaurants_versions")
 
 
@@ -307,21 +350,19 @@ def order_lookups(wh: Warehouse, orders: DataFrame) -> DataFrame:
     )
 
 
-def load_dm_orders(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_orders(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Upsert orders on ``order_key``; an order whose user, open restaurant or time row is
-    missing is held and retried on every later run."""
+    missing is held and retried on every later run. No order breaks a rule, so ``on_error``
+    changes nothing."""
     delta = _doc_delta(wh, "ordersystem_orders_versions", C.WF_DDS_ORDERS)
     held = wh.read("dds", "held_orders")
     candidates = latest_per_key(delta.unionByName(held), ["object_id"], ["update_ts"])
     looked_up = order_lookups(wh, typed_orders(candidates)).persist()
     found = F.col("user_id").isNotNull() & F.col("restaurant_id").isNotNull() & F.col("timestamp_id").isNotNull()
     matched = looked_up.where(found)
-    dim = wh.read("dds", "dm_orders")
-    wh.replace(
-        "dds",
-        "dm_orders",
-        upsert(dim, matched.select(*dim.columns[1:]), ["order_key"], order=["update_ts"], id_col="id"),
-    )
+    rows = matched.select(*wh.schema("dds", "dm_orders").names[1:])
+    upsert_buckets(wh, "dm_orders", rows, "order_key", order=["update_ts"])
     wh.replace("dds", "held_orders", looked_up.where(~found).select("object_id", "object_value", "update_ts"))
     looked_up.unpersist()
     return _save_pair_cursor(wh, C.WF_DDS_ORDERS, delta, "ordersystem_orders_versions")
@@ -355,7 +396,8 @@ def delivery_rules() -> dict:
     }
 
 
-def load_dm_deliveries(wh: Warehouse) -> RunReport:
+@one_commit
+def load_dm_deliveries(wh: Warehouse, on_error: str = "quarantine") -> RunReport:
     """Upsert deliveries on their id after looking up courier, order and time row.
 
     Rule-breaking deliveries are quarantined; lookup misses are held and retried.
@@ -369,12 +411,12 @@ def load_dm_deliveries(wh: Warehouse) -> RunReport:
     typed = typed_deliveries(candidates).withColumn("reasons", failed_rules(delivery_rules())).persist()
     good = typed.where(F.size("reasons") == 0).drop("reasons")
     bad = typed.where(F.size("reasons") > 0)
+    _set_aside(wh, "dm_deliveries", bad, "delivery_key", "object_value", on_error)
     couriers = wh.read("dds", "dm_couriers").select(F.col("origin_id").alias("courier_key"), F.col("id").alias("courier_id"))
     orders = wh.read("dds", "dm_orders").select("order_key", F.col("id").alias("order_id"))
     times = wh.read("dds", "dm_timestamps").select("ts", F.col("id").alias("timestamp_id"))
     looked_up = good.join(couriers, "courier_key", "left").join(orders, "order_key", "left").join(times, "ts", "left")
     found = F.col("courier_id").isNotNull() & F.col("order_id").isNotNull() & F.col("timestamp_id").isNotNull()
-    dim = wh.read("dds", "dm_deliveries")
     rows = looked_up.where(found).select(
         F.col("delivery_key").alias("origin_id"),
         "timestamp_id",
@@ -384,9 +426,8 @@ def load_dm_deliveries(wh: Warehouse) -> RunReport:
         "rate",
         F.col("updated_at").alias("staged_at"),
     )
-    wh.replace("dds", "dm_deliveries", upsert(dim, rows, ["origin_id"], order=["staged_at"], id_col="id"))
+    upsert_buckets(wh, "dm_deliveries", rows, "origin_id", order=["staged_at"])
     wh.replace("dds", "held_deliveries", looked_up.where(~found).select(*held.columns))
-    _quarantine(wh, "dm_deliveries", bad, "delivery_key", "object_value")
     typed.unpersist()
     stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("last")).first()
     if not stats["rows"]:
@@ -486,10 +527,7 @@ def sales_lookups(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id", "left").join(products, "product_id", "left")
 
 
-class BatchRejected(ValueError):
-    """A batch was rejected whole under the failing policy; nothing of it was written."""
-
-
+@one_commit
 def load_fct_product_sales(
     wh: Warehouse,
     events: DataFrame | None = None,
@@ -502,11 +540,8 @@ def load_fct_product_sales(
     read. Facts are keyed on ``(event_id, line_pos)``; a rerun after a failure between the
     fact write and the cursor save skips lines already stored. Lines whose order or open
     product is not loaded yet are held and retried; malformed events and lines breaking a
-    rule are quarantined. With ``on_error="fail"``, any such row rejects the whole batch
-    before anything is written, and the cursor stays before it.
+    rule are quarantined.
     """
-    if on_error not in ("quarantine", "fail"):
-        raise ValueError("on_error must be 'quarantine' or 'fail'")
     after = _id_cursor(wh, "dds", C.WF_DDS_SALES)
     if events is None:
         delta = wh.read("stg", "bonussystem_events", spread=True).where(F.col("id") > F.lit(after))
@@ -521,11 +556,20 @@ def load_fct_product_sales(
     lines, rejected = split_parsed(parsed)
     lines = lines.withColumnRenamed("quantity", "count")
     good, bad = split_by_reasons(lines, failed_rules(line_rules()))
-    if on_error == "fail":
-        bad_events = rejected.select("event_id").unionByName(bad.select("event_id")).distinct().limit(5).collect()
-        if bad_events:
-            parsed.unpersist()
-            raise BatchRejected(f"batch after outbox id {after} rejected; bad events include {[r.event_id for r in bad_events]}")
+    set_aside(
+        wh,
+        "fct_product_sales",
+        rejected.select(
+            F.col("event_id").cast("string").alias("record_key"), F.array("reason").alias("reasons"), F.col("event_value").alias("payload")
+        ).unionByName(
+            bad.select(
+                F.concat_ws(":", F.col("event_id").cast("string"), F.col("line_pos").cast("string")).alias("record_key"),
+                "reasons",
+                F.to_json(F.struct("order_id", "product_id", "count", "price", "bonus_payment", "bonus_grant")).alias("payload"),
+            )
+        ),
+        on_error,
+    )
     held = wh.read("dds", "held_sales_lines").drop("reason")
     candidates = good.select(*held.columns).unionByName(held).dropDuplicates(["event_id", "line_pos"])
     looked_up = sales_lookups(wh, candidates).persist()
@@ -552,18 +596,6 @@ def load_fct_product_sales(
     reason = F.when(F.col("order_sk").isNull(), F.lit("order_not_loaded")).otherwise(F.lit("product_not_open"))
     still_held = looked_up.where(F.col("order_sk").isNull() | F.col("product_sk").isNull()).withColumn("reason", reason)
     wh.replace("dds", "held_sales_lines", still_held.select(*wh.schema("dds", "held_sales_lines").names))
-    wh.quarantine(
-        "fct_product_sales",
-        rejected.select(
-            F.col("event_id").cast("string").alias("record_key"), F.array("reason").alias("reasons"), F.col("event_value").alias("payload")
-        ).unionByName(
-            bad.select(
-                F.concat_ws(":", F.col("event_id").cast("string"), F.col("line_pos").cast("string")).alias("record_key"),
-                "reasons",
-                F.to_json(F.struct("order_id", "product_id", "count", "price", "bonus_payment", "bonus_grant")).alias("payload"),
-            )
-        ),
-    )
     looked_up.unpersist()
     parsed.unpersist()
     stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("last")).first()

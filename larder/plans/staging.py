@@ -2,32 +2,31 @@
 
 * Bonus database tables are mirrored by ``id`` after an exclusive id cursor.
 * Document versions are landed as canonical JSON after a tie-safe ``(update_ts, _id)``
-  cursor, at most ``cap`` documents per run. A run appends its versions to a version log,
-  which the model layer reads, so versioned dimensions see every version. The current
-  document per id is the log merged on read with a compacted snapshot; the snapshot is
-  rewritten once a catch-up ends, not on every run.
-* API records are read page by page after an offset cursor and stamped with the run's load
-  time.
-
-Every run writes its data first and saves its cursor last; a repeated run changes nothing.
+  cursor, at most ``cap`` documents per run. They are appended to a version log, which the
+  model layer reads, so versioned dimensions see every version. The current document per id
+  is the log merged on read with a compacted snapshot; the snapshot is rewritten once a
+  catch-up ends.
+* API records are read in runs of pages after an offset cursor and stamped with the load time.
+
+The runs of a backlog are consecutive stretches of one order, so all of them are numbered in
+one pass and landed in one write: a backlog takes the same number of jobs however many runs it
+holds. Data and cursor are published in one commit; a repeated load changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder import config as C
 from larder.functions.json import MICROS_FORMAT, canonical_json
 from larder.operators.merge import latest_per_key, upsert
 from larder.operators.positions import with_positions
 from larder.operators.quality import failed_rules, split_by_reasons
-from larder.sources.listing import TableListing
+from larder.sources.listing import TableListing, listing_runs
 from larder.warehouse.store import Cursor, Warehouse
 
 
@@ -53,9 +52,10 @@ def stage_by_id(wh: Warehouse, source: DataFrame, table: str, workflow: str) ->
     stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
     if not stats["rows"]:
         return RunReport(0, wh.cursor("stg", workflow))
-    wh.replace("stg", table, upsert(wh.read("stg", table), delta, ["id"]))
     cursor = Cursor(last_loaded_id=int(stats["max_id"]))
-    wh.save_cursor("stg", workflow, cursor)
+    with wh.one_commit():
+        wh.replace("stg", table, upsert(wh.read("stg", table), delta, ["id"]))
+        wh.save_cursor("stg", workflow, cursor)
     return RunReport(int(stats["rows"]), cursor)
 
 
@@ -74,9 +74,10 @@ def stage_log_by_id(wh: Warehouse, source: DataFrame, table: str, workflow: str)
     stats = delta.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
     if not stats["rows"]:
         return RunReport(0, wh.cursor("stg", workflow))
-    append_new_ids(wh, delta, table, after + 1)
     cursor = Cursor(last_loaded_id=int(stats["max_id"]))
-    wh.save_cursor("stg", workflow, cursor)
+    with wh.one_commit():
+        append_new_ids(wh, delta, table, after + 1)
+        wh.save_cursor("stg", workflow, cursor)
     return RunReport(int(stats["rows"]), cursor)
 
 
@@ -185,31 +186,6 @@ def compact_documents(wh: Warehouse, table: str) -> None:
         wh.replace("stg", table, current_documents(wh, table), covers=last)
 
 
-def stage_documents_run(
-    wh: Warehouse,
-    source: DataFrame,
-    table: str,
-    workflow: str,
-    cap: int | None = C.DOCUMENT_BATCH_CAP,
-) -> RunReport:
-    """One run of a document loader: land the next batch, keep the newest version per id."""
-    ts, key = _pair_cursor(wh, "stg", workflow)
-    landed = land_documents(next_document_batch(source, ts, key, cap)).persist()
-    try:
-        stats = landed.agg(
-            F.count(F.lit(1)).alias("rows"), F.max(F.struct("update_ts", "object_id")).alias("last")
-        ).first()
-        if not stats["rows"]:
-            return RunReport(0, wh.cursor("stg", workflow))
-        land_document_batch(wh, landed, table)
-    finally:
-        landed.unpersist()
-    last = stats["last"]
-    cursor = Cursor(last_loaded_ts=last["update_ts"], last_loaded_key=last["object_id"])
-    wh.save_cursor("stg", workflow, cursor)
-    return RunReport(int(stats["rows"]), cursor)
-
-
 # ------------------------------------------------------------------ delivery-service API
 
 def next_load_time(wh: Warehouse, table: str, column: str) -> dt.datetime:
@@ -237,31 +213,49 @@ def land_api_batch(
     wh.replace("stg", table, upsert(wh.read("stg", table), staged, ["object_id"], order=["api_offset"]))
 
 
-def stage_api_run(
-    wh: Warehouse,
-    listing: TableListing,
-    table: str,
-    workflow: str,
-    key_col: str,
-    page_cap: int,
-    envelope,
-    load_time: dt.datetime | None = None,
-) -> RunReport:
-    """One run of an API loader: up to ``page_cap`` pages after the offset cursor."""
+def run_reports(runs: DataFrame, last: str, cursor) -> list[RunReport]:
+    """What each run of a backlog read (``runs`` has its number in ``run``) and where it left the
+    cursor, made by ``cursor`` from the run's greatest ``last``; one small row per run."""
+    found = runs.groupBy("run").agg(F.count(F.lit(1)).alias("rows"), F.max(last).alias("last")).orderBy("run").collect()
+    return [RunReport(int(run["rows"]), cursor(run["last"])) for run in found]
+
+
+def stage_listing(wh: Warehouse, listing: TableListing, table: str, workflow: str, key_col: str, page_cap: int, envelope) -> list[RunReport]:
+    """Read an API listing to its end in runs of up to ``page_cap`` pages; the last, empty run is reported as well."""
     saved = wh.cursor("stg", workflow)
     after = C.START_ID if saved is None or saved.last_loaded_offset is None else saved.last_loaded_offset
-    read = listing.pages(after, page_cap).drop("page_no").persist()
-    try:
-        stats = read.agg(F.count(F.lit(1)).alias("rows"), F.max(listing.offset_col).alias("last")).first()
-        if not stats["rows"]:
+    read = listing.runs(after, page_cap)
+    reports = run_reports(read, listing.offset_col, lambda last: Cursor(last_loaded_offset=int(last)))
+    if reports:
+        with wh.one_commit():
+            land_api_batch(wh, read.drop("run"), table, key_col, envelope, next_load_time(wh, table, "updated_at"), listing.offset_col)
+            wh.save_cursor("stg", workflow, reports[-1].cursor)
+    return [*reports, RunReport(0, wh.cursor("stg", workflow))]
+
+
+def log_listing(wh: Warehouse, records: DataFrame, starts: DataFrame, listing: str, key_col: str, page_cap: int) -> RunReport:
+    """Read a listing whose server sets the page sizes to its end and log which run and page read each record.
+
+    ``starts`` has in ``first_offset`` where pages begin. Runs take ``page_cap`` pages each after the
+    saved cursor and are numbered on from earlier loads. The log and the cursor are published
+    together, so a load in which any page fails leaves both as they were.
+    """
+    workflow = f"{listing}_listing_log_workflow"
+    saved = wh.cursor("stg", workflow)
+    after = saved.last_loaded_offset if saved else C.START_ID
+    earlier = wh.read("stg", "api_listing_log").where(F.col("listing") == listing).agg(F.coalesce(F.max("run_no"), F.lit(0))).first()[0]
+    fresh = records.where(F.col("api_offset") > F.lit(after)).select("api_offset", F.col(key_col).alias("record_id"))
+    read = listing_runs(fresh, starts, page_cap).select(
+        F.lit(listing).alias("listing"), "api_offset", "record_id", (F.col("run_no") + earlier).cast("int").alias("run_no"), "page_no"
+    )
+    with wh.one_commit():
+        written = wh.spark.read.parquet(wh.append("stg", "api_listing_log", read))
+        rows, last = written.agg(F.count(F.lit(1)), F.max("api_offset")).first()
+        if not rows:
             return RunReport(0, saved)
-        stamp = load_time or next_load_time(wh, table, "updated_at")
-        land_api_batch(wh, read, table, key_col, envelope, stamp, listing.offset_col)
-    finally:
-        read.unpersist()
-    cursor = Cursor(last_loaded_offset=int(stats["last"]))
-    wh.save_cursor("stg", workflow, cursor)
-    return RunReport(int(stats["rows"]), cursor)
+        cursor = Cursor(last_loaded_offset=int(last))
+        wh.save_cursor("stg", workflow, cursor)
+    return RunReport(int(rows), cursor)
 
 
 def courier_envelope(batch: DataFrame, offset_col: str = "api_offset") -> DataFrame:
@@ -299,44 +293,22 @@ def stage_bonus_ranks(wh: Warehouse, source: DataFrame) -> list[RunReport]:
 def stage_documents(wh: Warehouse, source: DataFrame, table: str, workflow: str, cap: int | None) -> list[RunReport]:
     """Land documents in runs of at most ``cap`` until caught up, then compact the snapshot.
 
-    The pending versions are ordered once: each gets its global position in
-    ``(update_ts, _id)`` order (a distributed pass, see ``with_positions``), and they are
-    written to the shared folder partitioned by run number ``position // cap``. Run ``n``
-    then reads only its own partition, so catching up costs one pass over the backlog
-    rather than one pass per run. Every run lands its batch and saves its cursor before the
-    next starts; the last, empty run is reported as well.
+    Pending versions get their global position in ``(update_ts, _id)`` order (a distributed
+    pass, see ``with_positions``); run ``n`` is positions ``n * cap`` up to the next run. The
+    last, empty run is reported as well.
     """
-    if cap is None:
-        reports = run_until_empty(stage_documents_run, wh, source, table, workflow, cap)
-        compact_documents(wh, table)
-        return reports
     ts, key = _pair_cursor(wh, "stg", workflow)
     pending = next_document_batch(source, ts, key, None)
-    positioned = with_positions(pending, ["update_ts", "_id"]).withColumn(
-        "run", F.floor(F.col("position") / F.lit(cap)).cast("long")
-    )
-    if pending.isEmpty():
-        return [RunReport(0, wh.cursor("stg", workflow))]
-    folder = f"{wh.root}/_pending/{table}/{uuid.uuid4().hex}"
-    positioned.drop("position").write.partitionBy("run").parquet(folder)
-    pending_schema = T.StructType(source.schema.fields + [T.StructField("run", T.LongType())])
-    runs = (
-        wh.spark.read.schema(pending_schema).parquet(folder)
-        .groupBy("run")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("update_ts", "_id")).alias("last"))
-        .orderBy("run")
-        .collect()
-    )  # one small row per run
-    reports = []
-    for run in runs:
-        batch = wh.spark.read.schema(source.schema).parquet(f"{folder}/run={run['run']}")
-        land_document_batch(wh, land_documents(batch), table)
-        cursor = Cursor(last_loaded_ts=run["last"]["update_ts"], last_loaded_key=run["last"]["_id"])
-        wh.save_cursor("stg", workflow, cursor)
-        reports.append(RunReport(int(run["rows"]), cursor))
-    reports.append(RunReport(0, wh.cursor("stg", workflow)))
-    compact_documents(wh, table)
-    return reports
+    run = F.lit(0) if cap is None else F.floor(F.col("position") / F.lit(cap))
+    positioned = with_positions(pending, ["update_ts", "_id"]).withColumn("run", run.cast("long"))
+    last = positioned.withColumn("last", F.struct("update_ts", "_id"))
+    reports = run_reports(last, "last", lambda last: Cursor(last_loaded_ts=last["update_ts"], last_loaded_key=last["_id"]))
+    if reports:
+        with wh.one_commit():
+            land_document_batch(wh, land_documents(positioned.drop("position", "run")), table)
+            wh.save_cursor("stg", workflow, reports[-1].cursor)
+        compact_documents(wh, table)
+    return [*reports, RunReport(0, wh.cursor("stg", workflow))]
 
 
 def stage_user_documents(wh: Warehouse, source: DataFrame, cap: int | None = C.DOCUMENT_BATCH_CAP) -> list[RunReport]:
@@ -354,26 +326,8 @@ def stage_order_documents(wh: Warehouse, source: DataFrame, cap: int | None = C.
 
 
 def stage_couriers(wh: Warehouse, listing: TableListing, page_cap: int = C.COURIER_PAGE_CAP) -> list[RunReport]:
-    return run_until_empty(
-        stage_api_run,
-        wh,
-        listing,
-        "deliverysystem_couriers",
-        C.WF_STG_COURIERS,
-        "_id",
-        page_cap,
-        courier_envelope,
-    )
+    return stage_listing(wh, listing, "deliverysystem_couriers", C.WF_STG_COURIERS, "_id", page_cap, courier_envelope)
 
 
 def stage_deliveries(wh: Warehouse, listing: TableListing, page_cap: int = C.DELIVERY_PAGE_CAP) -> list[RunReport]:
-    return run_until_empty(
-        stage_api_run,
-        wh,
-        listing,
-        "deliverysystem_deliveries",
-        C.WF_STG_DELIVERIES,
-        "delivery_id",
-        page_cap,
-        delivery_envelope,
-    )
+    return stage_listing(wh, listing, "deliverysystem_deliveries", C.WF_STG_DELIVERIES, "delivery_id", page_cap, delivery_envelope)

@@ -82,6 +82,8 @@ STAGING: dict[str, T.StructType] = {
     "ordersystem_users_versions": DOCUMENT,
     "ordersystem_restaurants_versions": DOCUMENT,
     "ordersystem_orders_versions": DOCUMENT,
+    # Which run and page read each record of an API listing.
+    "api_listing_log": _schema(("listing", S), ("api_offset", L), ("record_id", S), ("run_no", I), ("page_no", I)),
     "deliverysystem_couriers": _schema(("object_id", S), ("object_value", S), ("updated_at", TS), ("api_offset", L)),
     "deliverysystem_deliveries": _schema(
         ("object_id", S), ("object_value", S), ("object_ts", TS), ("updated_at", TS), ("api_offset", L)
@@ -139,6 +141,7 @@ MODEL: dict[str, T.StructType] = {
         ("bonus_grant", MONEY),
     ),
     # Retry sets: rows that missed a lookup and are tried again on every later run.
+    "held_menus": _schema(("object_id", S), ("object_value", S), ("update_ts", TS)),
     "held_orders": _schema(("object_id", S), ("object_value", S), ("update_ts", TS)),
     "held_deliveries": _schema(
         ("object_id", S), ("object_value", S), ("object_ts", TS), ("updated_at", TS), ("api_offset", L)

@@ -37,6 +37,11 @@ class TableListing:
         position = F.row_number().over(Window.orderBy(self.offset_col)) - 1
         return head.withColumn("page_no", (position / F.lit(self.page_size)).cast("int"))
 
+    def runs(self, after: int, page_cap: int) -> DataFrame:
+        """All records after offset ``after``, each with the 0-based ``run`` that reads it when every run takes ``page_cap`` pages."""
+        positioned = with_positions(self.records.where(F.col(self.offset_col) > F.lit(after)), [self.offset_col])
+        return positioned.withColumn("run", F.floor(F.col("position") / F.lit(page_cap * self.page_size))).drop("position")
+
 
 def listing_runs(records: DataFrame, starts: DataFrame, page_cap: int, offset_col: str = "api_offset") -> DataFrame:
     """Add to each record the run_no, from 1, and the page_no within it, from 0, that read it.

@@ -3,20 +3,21 @@
 Parquet has no row-level ``MERGE`` or ``UPDATE`` and Spark's overwrite is not atomic, so a
 table is a list of immutable directories:
 
-* a *replace* commit writes a whole new version to a fresh directory and makes it current;
+* a *replace* commit writes a whole new version, or new versions of some parts, to a fresh
+  directory and makes it current;
 * an *append* commit adds one more directory of rows (facts, version logs, quarantines).
 
 Which directories are current is recorded in an append-only commit log that also holds
 the saved cursors. A table version becomes visible only after its data
-directory was fully written; a cursor is saved only after the data it covers. A crash
-between the two leaves the old cursor, and the next run repeats the batch; every merge is
-idempotent, so the repeat changes nothing.
+directory was fully written. A load publishes all its tables and its cursor in one commit
+(:meth:`Warehouse.one_commit`), so a load that fails leaves everything as it was.
 
 One writer per warehouse is assumed. Readers of a table always see whole versions.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import json
 import uuid
@@ -41,6 +42,7 @@ _LOG_FIELDS = (
     "last_loaded_offset",
     "last_loaded_key",
     "covers",
+    "part",
     "seq",
 )
 
@@ -73,6 +75,7 @@ class Cursor:
 class _Table:
     paths: list[str] = field(default_factory=list)
     seqs: list[int] = field(default_factory=list)  # commit number of each directory
+    parts: list[str | None] = field(default_factory=list)  # the part of the table that each directory belongs to
     covers: int = 0  # for a compacted snapshot: last commit of its source log it includes
 
 
@@ -85,6 +88,7 @@ class Warehouse:
         self._tables: dict[tuple[str, str], _Table] = {}
         self._cursors: dict[tuple[str, str], Cursor] = {}
         self._seq = 0
+        self._unpublished: list[dict] | None = None
         self._replay_log()
 
     # ------------------------------------------------------------------ log
@@ -102,17 +106,17 @@ class Warehouse:
         names = sorted(i.path for i in infos if i.path.endswith(".json"))
         for name in names:
             with self._fs.open_input_stream(name) as stream:
-                self._apply(_decode(json.loads(stream.read().decode("utf-8"))))
+                for row in json.loads(stream.read().decode("utf-8")):
+                    self._apply(_decode(row))
 
     def _apply(self, row: dict) -> None:
         self._seq = max(self._seq, row["seq"])
         key = (row["layer"], row["name"])
-        if row["kind"] == "replace":
-            self._tables[key] = _Table([row["path"]], [row["seq"]], row.get("covers") or 0)
-        elif row["kind"] == "append":
-            table = self._tables.setdefault(key, _Table())
-            table.paths.append(row["path"])
-            table.seqs.append(row["seq"])
+        if row["kind"] in ("replace", "append"):
+            old = self._tables.get(key, _Table())
+            kept = [d for d in zip(old.paths, old.seqs, old.parts) if row["kind"] == "append" or row["part"] not in (None, d[2])]
+            paths, seqs, parts = map(list, zip(*kept, (row["path"], row["seq"], row["part"])))
+            self._tables[key] = _Table(paths, seqs, parts, row["covers"] or old.covers)
         elif row["kind"] == "cursor":
             self._cursors[key] = Cursor(
                 row["last_loaded_id"],
@@ -122,16 +126,39 @@ class Warehouse:
             )
 
     def _commit(self, **values) -> None:
-        row = {name: None for name in _LOG_FIELDS} | values | {"seq": self._seq + 1}
-        target = f"{self._log_dir}/{row['seq']:012d}.json"
+        with self.one_commit():
+            seq = self._seq + len(self._unpublished) + 1
+            self._unpublished.append({name: None for name in _LOG_FIELDS} | values | {"seq": seq})
+
+    @contextlib.contextmanager
+    def one_commit(self):
+        """Publish everything written inside at its end, together, or nothing if it raises.
+
+        Reads inside still see the tables as they were before.
+        """
+        if self._unpublished is not None:
+            yield
+            return
+        self._unpublished = []
+        try:
+            yield
+            rows = self._unpublished
+        finally:
+            self._unpublished = None
+        if rows:
+            self._publish(rows)
+
+    def _publish(self, rows: list[dict]) -> None:
+        target = f"{self._log_dir}/{rows[0]['seq']:012d}.json"
         if self._fs.get_file_info(target).type != pafs.FileType.NotFound:
-            raise RuntimeError(f"commit {row['seq']} exists: another load writes to {self.root}")
+            raise RuntimeError(f"commit {rows[0]['seq']} exists: another load writes to {self.root}")
         # Written under a name the log ignores and then renamed, so a commit is whole or absent.
         draft = f"{target}.{uuid.uuid4().hex}.draft"
         with self._fs.open_output_stream(draft) as stream:
-            stream.write(json.dumps(_encode(row), ensure_ascii=False).encode("utf-8"))
+            stream.write(json.dumps([_encode(row) for row in rows], ensure_ascii=False).encode("utf-8"))
         self._fs.move(draft, target)
-        self._apply(row)
+        for row in rows:
+            self._apply(row)
 
     def _next_path(self, layer: str, name: str) -> str:
         """A folder no earlier attempt has used, so a load stopped before its commit can run again."""
@@ -146,14 +173,15 @@ class Warehouse:
     def has(self, layer: str, name: str) -> bool:
         return bool(self._tables.get((layer, name), _Table()).paths)
 
-    def read(self, layer: str, name: str, spread: bool = False) -> DataFrame:
-        """The current rows of a table; an unwritten table is empty.
+    def read(self, layer: str, name: str, spread: bool = False, parts: list[str] | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its parts; an unwritten table is empty.
 
         With ``spread``, a table stored as fewer splits than the cluster has cores is spread
         round-robin, for jobs that parse or serialise every row (landed JSON documents).
         """
         schema = self.schema(layer, name)
-        paths = self._tables.get((layer, name), _Table()).paths
+        table = self._tables.get((layer, name), _Table())
+        paths = [path for path, part in zip(table.paths, table.parts) if parts is None or part in parts]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self._spread(self.spark.read.schema(schema).parquet(*paths), spread)
@@ -162,15 +190,28 @@ class Warehouse:
         cores = self.spark.sparkContext.defaultParallelism
         return df.repartition(cores) if wanted and df.rdd.getNumPartitions() < cores else df
 
-    def replace(self, layer: str, name: str, df: DataFrame, covers: int | None = None) -> str:
-        """Write ``df`` as the new whole content of a table.
+    def parts(self, layer: str, name: str) -> list[str | None]:
+        """The part that each current directory of a table belongs to."""
+        return list(self._tables.get((layer, name), _Table()).parts)
+
+    def replace(self, layer: str, name: str, df: DataFrame, covers: int | None = None, part: str | None = None) -> str:
+        """Write ``df`` as the new whole content of a table, or of one part of it.
 
         ``covers`` marks a compacted snapshot of an append-only log: the last log commit
         whose rows it includes.
         """
         path = self._next_path(layer, name)
         df.select(*self.schema(layer, name).names).write.parquet(path)
-        self._commit(kind="replace", layer=layer, name=name, path=path, covers=covers)
+        self._commit(kind="replace", layer=layer, name=name, path=path, covers=covers, part=part)
+        return path
+
+    def replace_parts(self, layer: str, name: str, df: DataFrame, parts: list[str]) -> str:
+        """Write new content of several parts at once; ``df`` has the part of each row in ``part`` and rows for each part."""
+        path = self._next_path(layer, name)
+        df.select(*self.schema(layer, name).names, "part").repartition("part").write.partitionBy("part").parquet(path)
+        with self.one_commit():
+            for part in parts:
+                self._commit(kind="replace", layer=layer, name=name, path=f"{path}/part={part}", part=part)
         return path
 
     def covers(self, layer: str, name: str) -> int:
@@ -190,11 +231,11 @@ class Warehouse:
             return self.spark.createDataFrame([], self.schema(layer, name))
         return self._spread(self.spark.read.schema(self.schema(layer, name)).parquet(*paths), spread)
 
-    def append(self, layer: str, name: str, df: DataFrame) -> str:
-        """Add the rows of ``df`` to an append-only table."""
+    def append(self, layer: str, name: str, df: DataFrame, part: str | None = None) -> str:
+        """Add the rows of ``df`` to an append-only table, or to an append-only part of one."""
         path = self._next_path(layer, name)
         df.select(*self.schema(layer, name).names).write.parquet(path)
-        self._commit(kind="append", layer=layer, name=name, path=path)
+        self._commit(kind="append", layer=layer, name=name, path=path, part=part)
         return path
 
     # ------------------------------------------------------------------ cursors

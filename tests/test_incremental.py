@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 from types import SimpleNamespace
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from larder import config as C
 from larder.jobs.pipeline import ALL_SOURCES, stage_sources
+from larder.jobs.runs import LOADS, load_in_fail_mode
+from larder.operators.quality import BatchRejected
 from larder.plans import model, staging
-from larder.schemas import SOURCES
+from larder.schemas import LAYERS, SOURCES
 from larder.warehouse.store import Warehouse
 from test_golden import golden_sources
 
@@ -157,8 +160,6 @@ def test_resume_after_a_stop_between_facts_and_cursor(spark, warehouse_root):
 
 
 def test_failing_policy_rejects_the_whole_batch(spark, warehouse_root):
-    from larder.plans.model import BatchRejected
-
     wh = Warehouse(spark, warehouse_root)
     base = golden_sources(spark)
     # A truncated payload, made up for the test.
@@ -173,3 +174,86 @@ def test_failing_policy_rejects_the_whole_batch(spark, warehouse_root):
     model.load_fct_product_sales(wh)
     assert wh.read("dds", "fct_product_sales").count() == 5
     assert [r.record_key for r in wh.quarantined("fct_product_sales").collect()] == ["50"]
+
+
+def test_menus_of_restaurants_not_loaded_are_held_until_they_are(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    nameless = [("r9", None, [("p9", "Soup", 3.0)], O5)]
+    staging.stage_restaurant_documents(wh, spark.createDataFrame(nameless, SOURCES["restaurant_docs"]))
+    for load in (model.load_dm_restaurants, model.load_dm_products):
+        load(wh)
+    assert wh.read("dds", "dm_products").count() == 0 and wh.read("dds", "held_menus").count() == 1
+    named = nameless + [("r9", "Kitchen", [], LATER)]
+    staging.stage_restaurant_documents(wh, spark.createDataFrame(named, SOURCES["restaurant_docs"]))
+    for load in (model.load_dm_restaurants, model.load_dm_products):
+        load(wh)
+    product = wh.read("dds", "dm_products").collect()
+    assert [(r.product_id, r.active_from) for r in product] == [("p9", O5)] and wh.read("dds", "held_menus").count() == 0
+    assert product[0].restaurant_id == wh.read("dds", "dm_restaurants").first().id
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    schema = "user_id string, user_name string, user_login string"
+    model.upsert_buckets(wh, "dm_users", spark.createDataFrame([(f"u{n}", "old", "x") for n in range(200)], schema), "user_id")
+    table = wh._tables["dds", "dm_users"]
+    before, ids = dict(zip(table.parts, table.paths)), {r.user_id: r.id for r in wh.read("dds", "dm_users").collect()}
+    model.upsert_buckets(wh, "dm_users", spark.createDataFrame([("u7", "new", "x"), ("u7b", "new", "x")], schema), "user_id")
+    table = wh._tables["dds", "dm_users"]
+    changed = [part for part, path in zip(table.parts, table.paths) if before.get(part) != path]
+    assert len(before) == len(table.parts) == C.TABLE_BUCKETS and 1 <= len(changed) <= 2
+    rows = {r.user_id: r for r in wh.read("dds", "dm_users").collect()}
+    assert len(rows) == 201 and rows["u7"].user_name == "new" and {k: r.id for k, r in rows.items() if k in ids} == ids
+    assert rows["u7b"].id > max(ids.values())
+
+
+def test_closed_versions_are_never_rewritten(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    closed = []
+    for number in range(3):
+        docs = [("r1", f"Name {n}", [], O5 + dt.timedelta(days=n)) for n in range(number + 1)]
+        staging.stage_restaurant_documents(wh, spark.createDataFrame(docs, SOURCES["restaurant_docs"]))
+        model.load_dm_restaurants(wh)
+        table = wh._tables["dds", "dm_restaurants"]
+        paths = [path for path, part in zip(table.paths, table.parts) if part == "closed"]
+        assert paths[: len(closed)] == closed and table.parts.count("open") == 1
+        closed = paths
+    assert sorted(r.restaurant_name for r in wh.read("dds", "dm_restaurants").collect()) == ["Name 0", "Name 1", "Name 2"]
+
+
+def test_a_listing_is_logged_once_over_several_loads(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    records = lambda n: spark.createDataFrame([(k, f"c{k}", "x") for k in range(n)], SOURCES["api_couriers"])
+    starts = spark.createDataFrame([(0,), (1,), (1,), (4,), (5,), (9,)], "first_offset long")
+    assert [staging.log_listing(wh, records(n), starts, "couriers", "_id", 2).rows_read for n in (5, 5, 10)] == [5, 0, 5]
+    log = [(r.api_offset, r.run_no, r.page_no) for r in wh.read("stg", "api_listing_log").orderBy("api_offset").collect()]
+    assert log == [(0, 1, 0), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 2, 0), (5, 3, 0), (6, 3, 0), (7, 3, 0), (8, 3, 0), (9, 3, 1)]
+
+
+def _state(wh):
+    """Which immutable directories make up every table, and the saved cursors."""
+    return copy.deepcopy((wh._tables, wh._cursors))
+
+
+def test_fail_mode_undoes_a_load_whole_and_nothing_else(spark, runs):
+    wh, _, second = runs
+    bad = {  # one made-up bad row for every source that has rules
+        "user_docs": ("u9", None, "user9", LATER),
+        "restaurant_docs": ("r1", "Пельменная", [("p1", "Pelmeni", -1.0)], LATER + dt.timedelta(days=1)),
+        "api_deliveries": (90, "o1", O5, "d90", "c1", "street", O5, 7, 1.0, 1.0),
+        "bonus_outbox": (300, O5, "bonus_transaction", '{"order_id": "o1", "product_payments": [7]}'),
+    }
+    sources = vars(second)
+    broken = sources | {name: sources[name].unionByName(spark.createDataFrame([row], SOURCES[name])) for name, row in bad.items()}
+    stage_sources(wh, SimpleNamespace(**broken), list(bad))
+    for _, table, load in LOADS:
+        if table in ("dm_users", "dm_products", "dm_deliveries", "fct_product_sales"):
+            before = _state(wh)
+            with pytest.raises(BatchRejected, match=table):
+                load(wh, on_error="fail")
+            assert _state(wh) == before and _state(Warehouse(spark, wh.root)) == before
+    outcomes = {r.table_name: r for r in load_in_fail_mode(wh).collect()}
+    rolled_back = {name for name, r in outcomes.items() if r.outcome == "rolled_back"}
+    assert {"dm_users", "dm_products", "dm_deliveries", "fct_product_sales"} <= rolled_back
+    assert outcomes["dm_orders"].outcome == outcomes["dm_restaurants"].outcome == "committed"
+    assert all(r.rows_before == r.rows_after and r.cause for name, r in outcomes.items() if name in rolled_back)
