@@ -17,6 +17,7 @@ SOURCE_TABLES = (
     "order_docs",
     "api_couriers",
     "api_deliveries",
+    "api_pages",
 )
 
 
