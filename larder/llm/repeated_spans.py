@@ -147,7 +147,9 @@ def drop_repeated_spans(documents: DataFrame, n: int = 20) -> DataFrame:
         return np.diff(np.searchsorted(at, words.bounds)), hashes * np.uint64(2) + reference
 
     def extend(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The whole windows around the hits."""
+        """The whole windows around the hits; documents without hits have none."""
+        if not batch["keys"].null_count < batch.num_rows:
+            return np.zeros(batch.num_rows, np.int64), np.zeros(0, np.uint64)
         words = cut_words(*text_buffer(batch["text"]), SPACED)
         found = np.unique(np.frombuffer(b"".join(x for keys in batch["keys"].to_pylist() for x in keys or ()), np.uint64))
         starts, hashes, _ = anchor_keys(words, half, bits)
@@ -176,6 +178,7 @@ def drop_repeated_spans(documents: DataFrame, n: int = 20) -> DataFrame:
                 [batch["doc_id"], pa.array(words.counts()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    anchored = texts.join(ask(texts, probe, hits, np.uint32, ranges), "doc_id")
+    # Both joins keep all texts, so Spark places the texts by doc_id once and reads them twice.
+    anchored = texts.join(ask(texts, probe, hits, np.uint32, ranges), "doc_id", "left")
     repeated = ask(anchored, extend, later, np.uint64, ranges)
     return texts.join(repeated, "doc_id", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
