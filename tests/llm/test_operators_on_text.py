@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
-import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -146,36 +147,38 @@ def test_lines_that_only_look_alike_stay(spark):
 
 
 def _pieces() -> pieces.Pieces:
-    names = ["▁", "w", "1", "2", "3", "▁w", "12", "▁w1", "23"]
-    texts = (*(bytes([b]) for b in range(256)), *(n.replace("▁", " ").encode() for n in names))
+    names = [" ", "w", "1", "2", "3", " w", "12", " w1", "23", "  "]
+    texts = (*(bytes([b]) for b in range(256)), *(n.encode() for n in names))
     return pieces.Pieces({n: (-1.0 - i / 7, 256 + i) for i, n in enumerate(names)}, 0, texts)
 
 
+def _model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def test_encoded_texts_decode_to_themselves(documents, texts):
     decoded = pieces.decode(pieces.encode(documents, _pieces()), _pieces())
     assert {r.doc_id: r.decoded for r in decoded.collect()} == {key: text or "" for key, text in texts.items()}
 
 
-def test_the_lattice_finds_the_same_path_as_the_tasks(spark):
-    known = _pieces()
-    words = ["▁" + w for w in ("w123", "", "w", "é1", "a▁w", "123123", "w12w12")]
-    found = pieces.segment_words(spark.createDataFrame([(w,) for w in words], "word string"), known).collect()
-    assert {r.word: r.ids for r in found} == {w: pieces.segment(w, known, known.longest, known.byte_score) for w in words}
+@pytest.mark.parametrize("known", [_pieces(), pieces.read_pieces(_model())], ids=["unigram", "merges"])
+def test_the_lattice_finds_the_same_path_as_the_tasks(spark, known):
+    words = ["w123", "", "w", "é1", "a▁w", "123123", "w12w12", "  w", " " * 17, "the\nother", "=" * 50, "thethether"]
+    found = pieces.segment_words(spark.createDataFrame([(" " + w,) for w in words], "word string"), known).collect()
+    ids = {r.word[1:]: r.ids for r in found}
+    alone = (pieces.merged_parts if known.merges else pieces.best_path)(known)
+    assert ids == {w: alone(" " + w) for w in words}
+    assert ids == {w: np.frombuffer(x, np.int32).tolist() for w, x in pieces.word_encoder(known)(words).items()}
 
 
-def test_a_bpe_model_gives_the_ids_of_its_own_encoder(spark):
+def test_documents_get_the_ids_of_the_models_own_encoder(spark):
     import sentencepiece
 
-    syllables = ["the", "ed", "er", "on", "tion", "d", "re", "h", "an"]
-    lines = [" ".join("".join(RANDOM.choices(syllables, k=RANDOM.randint(1, 4))) for _ in range(12)) for _ in range(300)]
-    prefix = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bpe"
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter(lines), model_prefix=prefix, model_type="bpe", vocab_size=400, byte_fallback=True,
-        normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
-    )
-    model, known = sentencepiece.SentencePieceProcessor(model_file=prefix + ".model"), pieces.read_pieces(prefix + ".model")
-    texts = dict(enumerate([*lines, "théd  the", "the" * 50]))
-    encoded = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), known)
+    model, known = sentencepiece.SentencePieceProcessor(model_file=_model()), pieces.read_pieces(_model())
+    parts = ["the", "ed", "er", "on", "tion", " ", "  ", "\n", "é", "漢", "=", "==", "1", "😀", "'s"]
+    texts = {n: "".join(RANDOM.choices(parts, k=RANDOM.randint(1, 60))) for n in range(400)}
+    texts |= {400: "a   b", 401: "   a", 402: "a   ", 403: " ", 404: " " * 40, 405: "the" * 5000, 406: "", 407: "=" * 3000}
+    encoded = pieces.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4), known)
     assert {r.doc_id: r.ids for r in encoded.collect()} == {n: model.encode(text) for n, text in texts.items()}
     marked = spark.createDataFrame([(0, "a▁the ▁ the▁")], "doc_id long, text string")
     assert pieces.decode(pieces.encode(marked, known), known).first().decoded == "a▁the ▁ the▁"
