@@ -122,7 +122,8 @@ def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     ).select("word", "size", "start", F.explode(F.expr(f"sequence(start + 1, least(size, start + {pieces.longest}))")).alias("stop"))
     spans = spans.withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
     octets = F.expr(f"transform(sequence(1, octet_length(piece)), i -> {pieces.first_byte} + cast(conv(substring(hex(piece), 2 * i - 1, 2), 16, 10) as int))")
-    edges = spans.join(table, "piece", "left").where("id is not null or stop = start + 1").select(
+    # The piece table is as small as the model's vocabulary, whatever the corpus.
+    edges = spans.join(F.broadcast(table), "piece", "left").where("id is not null or stop = start + 1").select(
         "word", "size", "start", "stop",
         F.when(F.col("id").isNull(), F.octet_length("piece") * F.lit(pieces.byte_score)).otherwise(F.col("score")).alias("score"),
         F.when(F.col("id").isNull(), octets).otherwise(F.array("id")).alias("ids"),
