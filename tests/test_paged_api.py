@@ -69,3 +69,32 @@ def test_couriers_stage_from_the_http_listing(spark, warehouse_root):
     assert [r.rows_read for r in runs] == [6, 2, 0]
     assert wh.cursor("stg", "couriers_origin_to_stg_workflow").last_loaded_offset == 7
     assert wh.read("stg", "deliverysystem_couriers").count() == 8
+
+
+def test_a_restarted_stream_resumes_at_its_offset_and_undoes_a_failed_batch(spark, warehouse_root):
+    """The stream lands what is listed; a page that fails leaves staging as it was."""
+    from larder.streaming.feeds import stream_delivery_listing_to_staging
+    from larder.warehouse.store import Warehouse
+
+    listed = [{"delivery_id": f"d{i % 9}", "order_id": f"o{i}", "order_ts": "2023-05-01 10:00:00", "rate": 5} for i in range(11)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    url = _serve(folder, page_size=3, pages=8, records=listed[:7])
+    wh, checkpoint = Warehouse(spark, warehouse_root), warehouse_root + "-checkpoint"
+    run = lambda: stream_delivery_listing_to_staging(spark, wh, url, checkpoint, page_size=3)
+    staged = lambda: {json.loads(r.object_value)["order_id"]: r.api_offset for r in wh.read("stg", "deliverysystem_deliveries").collect()}
+    cursor = lambda: wh.cursor("stg", "deliveries_origin_to_stg_workflow").last_loaded_offset
+    run()
+    first = {f"o{i}": i for i in range(7)}
+    assert (staged(), cursor()) == (first, 6)
+
+    _serve(folder, page_size=3, pages=8, records=listed)
+    with open(os.path.join(folder, "7.json"), "w", encoding="utf-8") as out:
+        out.write('[{"delivery_id"')  # the page breaks off
+    with pytest.raises(Exception):
+        run()
+    assert (staged(), cursor()) == (first, 6)
+
+    # Records before the saved offset aren't read again, so their new order id stays unseen.
+    _serve(folder, page_size=3, pages=8, records=[record | {"order_id": "again"} for record in listed[:7]] + listed[7:])
+    run()
+    assert (staged(), cursor()) == ({f"o{i}": i for i in range(2, 11)}, 10)
