@@ -46,6 +46,16 @@ WF_DDS_ORDERS = "dds_dm_orders_workflow"
 WF_DDS_DELIVERIES = "dds_dm_deliveries_workflow"
 WF_DDS_SALES = "dds_dm_sales_workflow"
 
+MODEL_WORKFLOWS = (
+    WF_DDS_USERS,
+    WF_DDS_RESTAURANTS,
+    WF_DDS_TIMESTAMPS,
+    WF_DDS_COURIERS,
+    WF_DDS_PRODUCTS,
+    WF_DDS_ORDERS,
+    WF_DDS_DELIVERIES,
+    WF_DDS_SALES,
+)
 STAGING_WORKFLOWS = (
     WF_STG_BONUS_USERS,
     WF_STG_BONUS_RANKS,

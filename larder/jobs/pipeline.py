@@ -79,6 +79,14 @@ def build_full_warehouse(spark: SparkSession, source_dir: str, root: str | None
     return wh
 
 
+def rebuild_from_staging(wh: Warehouse) -> None:
+    """Empty the model and the reports and build them again from what staging holds."""
+    model.empty_model(wh)
+    model.load_model(wh)
+    marts.refresh_settlement_report(wh)
+    marts.refresh_courier_payments_report(wh)
+
+
 def build_delivery_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
     """Everything the courier report needs: the sales model plus couriers and deliveries."""
     wh = open_warehouse(spark, root)

@@ -83,8 +83,13 @@ def parse_doc(col: str, schema: T.StructType):
 
 
 def _doc_delta(wh: Warehouse, log: str, workflow: str) -> DataFrame:
-    """Document versions landed since the model's last load, however old their update time is."""
+    """Document versions landed since the model's last load, however old their update time is.
+
+    An emptied model (see ``empty_model``) starts from the current version of each document.
+    """
     saved = wh.cursor("dds", workflow)
+    if saved is not None and saved.last_loaded_id == C.START_ID:
+        return current_documents(wh, log.removesuffix("_versions"))
     return wh.read_since("stg", log, (saved.last_loaded_id if saved else None) or 0, spread=True)
 
 
@@ -120,7 +125,7 @@ def _set_aside(wh: Warehouse, table: str, rejected: DataFrame, key: str, payload
 def upsert_buckets(wh: Warehouse, table: str, batch: DataFrame, key: str, order: list[str] | None = None) -> None:
     """Upsert ``batch`` on ``key`` into a dimension stored by the hash of its key; only the
     buckets that the batch's keys fall in are read and written again."""
-    stored = wh.parts("dds", table)
+    stored = [part for part in wh.parts("dds", table) if part]
     buckets = int(stored[0].split("-of-")[1]) if stored else C.TABLE_BUCKETS
     part = F.format_string("%d-of-%d", F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(buckets))
     touched = sorted(row["part"] for row in batch.select(part.alias("part")).distinct().collect())
@@ -608,6 +613,19 @@ def load_fct_product_sales(
     return RunReport(int(stats["rows"]), cursor)
 
 
+def empty_model(wh: Warehouse) -> None:
+    """Empty all model tables, reports, held and quarantined rows, and start the model's cursors afresh.
+
+    Staging and its cursors stay, so the loaders can build everything again from it.
+    """
+    with wh.one_commit():
+        for layer in ("dds", "cdm", "quarantine"):
+            for name in wh.names(layer):
+                wh.replace(layer, name, wh.spark.createDataFrame([], wh.schema(layer, name)))
+        for workflow in C.MODEL_WORKFLOWS:
+            wh.save_cursor("dds", workflow, Cursor(last_loaded_id=C.START_ID))
+
+
 def load_model(wh: Warehouse, couriers: bool = True) -> dict[str, RunReport]:
     """Run every model loader once, in dependency order."""
     reports = {

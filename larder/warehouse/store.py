@@ -190,6 +190,10 @@ class Warehouse:
         cores = self.spark.sparkContext.defaultParallelism
         return df.repartition(cores) if wanted and df.rdd.getNumPartitions() < cores else df
 
+    def names(self, layer: str) -> list[str]:
+        """The tables of a layer that were ever written."""
+        return sorted(name for found, name in self._tables if found == layer)
+
     def parts(self, layer: str, name: str) -> list[str | None]:
         """The part that each current directory of a table belongs to."""
         return list(self._tables.get((layer, name), _Table()).parts)

@@ -97,3 +97,22 @@ def test_a_quoted_list_of_payments_is_no_array(spark):
     values = ['{"order_id": "o", "product_payments": "[{}]"}', '{"order_id": "o", "product_payments": [{"quantity": 1}]}', '{"order_id": "o"}']
     parsed = parse_bonus_transaction(spark.createDataFrame([(v,) for v in values], "event_value string"))
     assert [r[0] for r in parsed.select(F.col("p.is_array")).collect()] == [False, True, False]
+
+
+def test_a_rebuild_from_staging_matches_reference_sql_and_leaves_staging_alone(spark, data_dir, warehouse_root):
+    """The report is that of the current documents; staging and its cursors stay, and later loads go on."""
+    from larder.jobs.marts import SETTLEMENT_AFTER_REBUILD_SQL
+    from larder.jobs.pipeline import build_sales_warehouse, load_sales_model
+    from larder.plans import marts, model
+    from oracle import as_multiset, diff, duckdb_rows
+
+    wh = build_sales_warehouse(spark, f"{data_dir}/sf0.001", warehouse_root)
+    staging = lambda: (sorted(map(str, wh.cursors("stg").collect())), wh.last_commit("stg", "ordersystem_orders"))
+    before = staging()
+    model.empty_model(wh)
+    load_sales_model(wh)
+    marts.refresh_settlement_report(wh)
+    columns, expected = duckdb_rows(f"{data_dir}/sf0.001", SETTLEMENT_AFTER_REBUILD_SQL)
+    got = [tuple(r) for r in wh.read("cdm", "dm_settlement_report").select(*columns).collect()]
+    assert expected and as_multiset(got) == as_multiset(expected), diff(got, expected)
+    assert staging() == before and model.load_dm_users(wh).rows_read == 0
