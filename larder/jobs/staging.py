@@ -131,7 +131,7 @@ def land_with_load_time(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     for batch, load_time in batches:
         staging.land_api_batch(
-            wh, batch, "deliverysystem_deliveries", "delivery_id", staging.delivery_envelope, load_time
+            wh, batch, "deliverysystem_deliveries", staging.delivery_envelope, load_time
         )
     staged = wh.read("stg", "deliverysystem_deliveries")
     value = F.from_json("object_value", "rate int, tip_sum double")

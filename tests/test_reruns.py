@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,25 @@ def test_a_rebuild_from_staging_matches_reference_sql_and_leaves_staging_alone(s
     got = [tuple(r) for r in wh.read("cdm", "dm_settlement_report").select(*columns).collect()]
     assert expected and as_multiset(got) == as_multiset(expected), diff(got, expected)
     assert staging() == before and model.load_dm_users(wh).rows_read == 0
+
+
+def test_a_first_load_writes_each_document_version_once(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    later = DAY + dt.timedelta(days=1)
+    source = _users(spark, ("u1", "Old", DAY), ("u1", "New", later), ("u1", "New", later), ("u2", "Only", DAY))
+    assert [r.rows_read for r in staging.stage_user_documents(wh, source, cap=2)] == [2, 1, 0]
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{warehouse_root}/stg")
+    assert sorted((r.object_id, r.update_ts) for r in written.collect()) == [("u1", DAY), ("u1", later), ("u2", DAY)]
+    assert sorted((r.object_id, r.update_ts) for r in wh.read("stg", "ordersystem_users").collect()) == [("u1", later), ("u2", DAY)]
+
+
+def test_held_documents_keep_what_loading_them_needs(spark):
+    order = spark.createDataFrame([("CLOSED", DAY, "r1", "u1")], "order_status string, order_date timestamp_ntz, restaurant_key string, user_key string")
+    held = order.select(F.lit("o1").alias("object_id"), model.order_fields().alias("object_value"), F.lit(DAY).alias("update_ts"))
+    assert model.typed_orders(held).select(*order.columns).collect() == order.collect()
+    schema = "delivery_key string, order_key string, courier_key string, ts timestamp_ntz, tip_sum decimal(14,2), rate smallint"
+    delivery = spark.createDataFrame([("d1", "o1", "c1", DAY, Decimal("10.10"), 4)], schema)
+    held = delivery.select(
+        F.lit("d1").alias("object_id"), model.delivery_fields().alias("object_value"), *[F.lit(None).alias(c) for c in ("object_ts", "updated_at", "api_offset")]
+    )
+    assert model.typed_deliveries(held).select(*delivery.columns).collect() == delivery.collect()
