@@ -215,9 +215,10 @@ class HttpListing:
         """Records of up to ``page_cap`` pages after offset ``after``, with a 0-based ``page_no``."""
         return self._typed(fetch_pages(self.spark, self.url, after, self.page_size, page_cap, self.headers), "page_no")
 
-    def runs(self, after: int, page_cap: int) -> DataFrame:
-        """All records after offset ``after``, each with the 0-based ``run`` that reads it when every run takes ``page_cap`` pages."""
+    def backlog(self, after: int, page_cap: int) -> tuple[DataFrame, DataFrame]:
+        """All records after offset ``after``, and the same with the 0-based ``run`` that reads each when every run takes ``page_cap`` pages."""
         api = _Api({"url": self.url, "headers": json.dumps(self.headers or {})})
         pages = -(-(api.end(after + 1) - after - 1) // self.page_size)
         fetched = fetch_pages(self.spark, self.url, after, self.page_size, max(pages, 1), self.headers)
-        return self._typed(fetched.withColumn("run", F.floor(F.col("page_no") / F.lit(page_cap))), "run")
+        runs = self._typed(fetched.withColumn("run", F.floor(F.col("page_no") / F.lit(page_cap))), "run")
+        return runs.drop("run"), runs

@@ -15,8 +15,10 @@ from larder.functions.time import cut_to_second
 from larder.operators.merge import latest_per_key, scd2_merge, upsert
 from larder.operators.positions import with_positions
 from larder.operators.quality import failed_rules, null_columns
+from larder.plans import staging
 from larder.plans.marts import mean_rating
 from larder.plans.model import parse_events, rejection_reason, valid_payment_lines
+from larder.warehouse.store import Warehouse
 
 T0 = dt.datetime(2022, 3, 1)
 
@@ -164,3 +166,30 @@ def test_positions_are_dense_in_order(spark):
     df = spark.range(0, 1000, 3).withColumnRenamed("id", "k").repartition(7)
     rows = with_positions(df, ["k"]).collect()
     assert sorted((r.k, r.position) for r in rows) == [(k, i) for i, k in enumerate(range(0, 1000, 3))]
+
+
+def test_upsert_shuffles_each_side_once(spark):
+    target = spark.range(5).selectExpr("id", "concat('k', id) k", "'old' v", "5 ts").checkpoint()
+    batch = spark.createDataFrame([("k1", "new", 6), ("k2", "stale", 4), ("k9", "first", 1), (None, "no key", 1)], "k string, v string, ts int").checkpoint()
+    merged = upsert(target, batch, ["k"], order=["ts"], id_col="id", start_after=4, one_per_key=True)
+    rows = {r.k: r for r in merged.collect()}
+    assert {k: r.v for k, r in rows.items()} == {"k0": "old", "k1": "new", "k2": "old", "k3": "old", "k4": "old", "k9": "first", None: "no key"}
+    assert rows["k1"].id == 1 and min(rows["k9"].id, rows[None].id) > 4 and rows["k9"].id != rows[None].id
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
+def test_a_later_catch_up_leaves_stored_documents_unshuffled(spark, warehouse_root):
+    def docs(rows):
+        return spark.createDataFrame(rows, "_id string, name string, login string, update_ts timestamp_ntz")
+
+    wh = Warehouse(spark, warehouse_root)
+    staging.stage_user_documents(wh, docs([("a", "A", "a", T0), ("b", "B", "b", T0), ("b", "B", "b", T0)]))
+    later = T0 + dt.timedelta(days=1)
+    staging.add_newest_documents(
+        wh, "ordersystem_users", spark.createDataFrame([("a", "older", T0 - dt.timedelta(days=1)), ("b", "newer", later), ("c", "first", T0)],
+                                                       "object_id string, object_value string, update_ts timestamp_ntz")
+    )
+    rows = {r.object_id: r.update_ts for r in wh.read("stg", "ordersystem_users").collect()}
+    assert rows == {"a": T0, "b": later, "c": T0}
+    assert wh.read("stg", "ordersystem_users").count() == 3
