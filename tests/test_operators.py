@@ -18,6 +18,7 @@ from larder.operators.quality import failed_rules, null_columns
 from larder.plans import staging
 from larder.plans.marts import mean_rating
 from larder.plans.model import parse_events, rejection_reason, valid_payment_lines
+from larder.streaming.feeds import spread_rows
 from larder.warehouse.store import Warehouse
 
 T0 = dt.datetime(2022, 3, 1)
@@ -193,3 +194,11 @@ def test_a_later_catch_up_leaves_stored_documents_unshuffled(spark, warehouse_ro
     rows = {r.object_id: r.update_ts for r in wh.read("stg", "ordersystem_users").collect()}
     assert rows == {"a": T0, "b": later, "c": T0}
     assert wh.read("stg", "ordersystem_users").count() == 3
+
+
+def test_large_micro_batches_are_dealt_out_by_rows(spark):
+    batch = spark.range(0, 100, 1, 1)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    dealt = spread_rows(batch, rows_per_task=-(-100 // tasks))
+    assert dealt.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in dealt.collect()) == list(range(100))
