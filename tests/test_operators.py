@@ -18,6 +18,7 @@ from larder.operators.quality import failed_rules, null_columns
 from larder.plans import staging
 from larder.plans.marts import mean_rating
 from larder.plans.model import parse_events, rejection_reason, valid_payment_lines
+from larder.sources.tables import read_source
 from larder.streaming.feeds import spread_rows
 from larder.warehouse.store import Warehouse
 
@@ -202,3 +203,13 @@ def test_large_micro_batches_are_dealt_out_by_rows(spark):
     dealt = spread_rows(batch, rows_per_task=-(-100 // tasks))
     assert dealt.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in dealt.collect()) == list(range(100))
+
+
+def test_only_exports_of_few_splits_are_spread_over_the_cores(spark, warehouse_root):
+    cores = spark.sparkContext.defaultParallelism
+    users = spark.range(1000).selectExpr("id", "cast(id as string) as order_user_id")
+    for files in (1, cores - 1):
+        users.repartition(files).write.parquet(f"{warehouse_root}/{files}/bonus_users.parquet")
+    one, many = (read_source(spark, f"{warehouse_root}/{files}", "bonus_users") for files in (1, cores - 1))
+    assert (one.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (cores, cores - 1)
+    assert one.distinct().count() == many.distinct().count() == 1000
